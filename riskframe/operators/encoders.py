@@ -264,3 +264,52 @@ def target_encode_expanding(
         .withColumn("position", F.lit(None).cast("long"))
     )
     return train_out.unionByName(test)
+
+
+def encode_categoricals_long(
+    df: DataFrame,
+    columns: Sequence[str],
+    label: str,
+    variance_for: Sequence[str] = (),
+    id_col: str = "TransactionID",
+    split_col: str = SPLIT,
+) -> DataFrame:
+    """Frequency, text-order code and (optionally) train label variance of many columns at once.
+
+    Instead of three joins per column, the columns are unpivoted into
+    ``(id, feature, value)``, one lookup keyed by ``(feature, value)`` is built
+    and joined once, and the result is pivoted back to one row per id with
+    ``<col>_fq_enc``, ``<col>_code`` and ``<col>_target_var``.
+    """
+    cols = list(columns)
+    long = df.select(
+        id_col, split_col, F.col(label).cast("double").alias("_rf_y"), *[F.col(c).cast("string").alias(c) for c in cols]
+    ).unpivot([id_col, split_col, "_rf_y"], cols, "feature", "value")
+    stats = long.groupBy("feature", "value").agg(
+        F.count(F.lit(1)).alias("_rf_n"),
+        F.var_samp(F.when(F.col(split_col) == "train", F.col("_rf_y"))).alias("_rf_var"),
+    )
+    texts = (
+        long.select("feature", F.coalesce(F.col("value"), F.lit("nan")).alias("_rf_text")).distinct()
+    )
+    codes = with_group_position(texts, ["feature"], ["_rf_text"], name="_rf_code")
+    wanted_var = F.col("feature").isin(*variance_for) if variance_for else F.lit(False)
+    lookup = (
+        stats.withColumn("_rf_text", F.coalesce(F.col("value"), F.lit("nan")))
+        .join(codes, ["feature", "_rf_text"])
+        .select(
+            F.col("feature").alias("_rf_f"),
+            F.col("value").alias("_rf_v"),
+            F.when(F.col("value").isNotNull(), F.col("_rf_n")).alias("fq_enc"),
+            F.col("_rf_code").cast("int").alias("code"),
+            F.when(wanted_var & F.col("value").isNotNull(), F.col("_rf_var")).alias("target_var"),
+        )
+    )
+    joined = long.select(id_col, "feature", "value").join(
+        lookup, [F.col("feature") == F.col("_rf_f"), F.col("value").eqNullSafe(F.col("_rf_v"))]
+    ).select(id_col, "feature", "fq_enc", "code", "target_var")
+    wide = joined.groupBy(id_col).pivot("feature", cols).agg(
+        F.first("fq_enc").alias("fq_enc"), F.first("code").alias("code"), F.first("target_var").alias("target_var")
+    )
+    keep = [f"{c}_fq_enc" for c in cols] + [f"{c}_code" for c in cols] + [f"{c}_target_var" for c in variance_for]
+    return wide.select(id_col, *keep)
