@@ -125,14 +125,18 @@ def pair_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         for j in range(i + 1, len(cols))
     ]
     long = df.select(F.inline(F.array(*pairs)))
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
     stats = long.groupBy("ia", "ib").agg(
         F.regr_count("y", "x").alias("n"),
         F.regr_sxx("y", "x").alias("sxx"),
         F.regr_syy("y", "x").alias("syy"),
         F.regr_sxy("y", "x").alias("sxy"),
+        # Exact constancy test: the moment sums can leave rounding noise.
+        (F.min(F.when(both, F.col("x"))) < F.max(F.when(both, F.col("x")))).alias("vx"),
+        (F.min(F.when(both, F.col("y"))) < F.max(F.when(both, F.col("y")))).alias("vy"),
     )
     r = F.when(
-        (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
+        (F.col("n") >= 2) & F.col("vx") & F.col("vy") & (F.col("sxx") > 0) & (F.col("syy") > 0),
         F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")),
     )
     names = F.array(*[F.lit(c) for c in cols])
@@ -142,7 +146,8 @@ def pair_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         "ia",
         "ib",
         F.col("n").cast("long").alias("n"),
-        F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)).alias("r"),
+        # Clamp rounding overshoot; NULL stays NULL.
+        F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r).alias("r"),
     )
 
 
