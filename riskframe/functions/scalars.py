@@ -147,3 +147,11 @@ def cross_key(*parts: str | Column) -> Column:
 def fixed_text(c: str | Column, decimals: int = 6) -> Column:
     """Text of a number with a fixed number of decimals (no exponent form)."""
     return F.format_number(_c(c), decimals)
+
+
+def pairwise_products(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the product of every pair of distinct columns, named ``"a b"`` (no squares, no bias)."""
+    cols = list(columns)
+    return df.withColumns(
+        {f"{a} {b}": F.col(a) * F.col(b) for i, a in enumerate(cols) for b in cols[i + 1:]}
+    )

@@ -244,3 +244,11 @@ def pca_projection(spark: SparkSession, base_dir: str) -> DataFrame:
     cols = tb.numbered("C", 1, 14)
     train = tb.train_rows(spark, base_dir, cols).dropna(subset=cols)
     return ag.pca_project(train, cols, 3).select(ID, "0_", "1_", "2_")
+
+
+def pairwise_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Interaction features: products of each pair of C1, C2, C13 and D1, originals kept once."""
+    cols = ["C1", "C2", "C13", "D1"]
+    pair = tb.transaction_pair(spark, base_dir, cols)
+    out = sc.pairwise_products(pair, cols)
+    return out.select(ID, SPLIT, *cols, *[c for c in out.columns if " " in c])
