@@ -26,13 +26,27 @@ SPLIT = "split"
 
 
 def value_counts_long(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """``(by…, feature, value, cnt)``: rows per exact value (as text, NULL kept) of every column.
+    """``(by…, feature, value, cnt)``: rows per exact value (NULL kept) of every column.
 
-    One unpivot and one aggregate for all columns, instead of a pass per column.
+    One unpivot and one aggregate per type family (numbers as doubles, text as
+    text) instead of a pass per column; values become text only after the
+    aggregation, on the distinct values.
     """
-    as_text = df.select(*by, *[F.col(c).cast("string").alias(c) for c in columns])
-    long = as_text.unpivot(list(by), list(columns), "feature", "value")
-    return long.groupBy(*by, "feature", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    kinds = dict(df.dtypes)
+    numeric = [c for c in columns if kinds[c] in ("bigint", "int", "smallint", "tinyint", "double", "float")]
+    text = [c for c in columns if c not in numeric]
+    parts = []
+    for group, kind in ((numeric, "double"), (text, "string")):
+        if not group:
+            continue
+        cast = df.select(*by, *[F.col(c).cast(kind).alias(c) for c in group])
+        long = cast.unpivot(list(by), list(group), "feature", "value")
+        counts = long.groupBy(*by, "feature", "value").agg(F.count(F.lit(1)).alias("cnt"))
+        parts.append(counts.withColumn("value", F.col("value").cast("string")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def cardinality_gap(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:

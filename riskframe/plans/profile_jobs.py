@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from riskframe.functions import scalars as sc
 from riskframe.operators import selection as se
 from riskframe.operators.ordering import ecdf_by_class as ecdf_table
+from riskframe.session import reliable_checkpoint
 from riskframe.sources import tables as tb
 
 ID, LABEL, SPLIT = tb.ID, tb.LABEL, tb.SPLIT
@@ -105,8 +106,10 @@ CATEGORICAL = (
 
 def rank_by_cardinality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Categorical columns of train plus identity, ranked by distinct non-NULL values."""
-    train = tb.train_rows(spark, base_dir)
-    ident = tb.load_clean(spark, base_dir, tb.IDENTITY_TABLES["train"])
+    txn_cols = tb.read_table(spark, base_dir, tb.TRANSACTION_TABLES["train"]).columns
+    id_cols = tb.read_table(spark, base_dir, tb.IDENTITY_TABLES["train"]).columns
+    train = tb.train_rows(spark, base_dir, [c for c in CATEGORICAL if c in txn_cols])
+    ident = tb.load_clean(spark, base_dir, tb.IDENTITY_TABLES["train"], [c for c in CATEGORICAL if c in id_cols])
     joined = train.join(ident, ID, "left")
     cols = [c for c in CATEGORICAL if c in joined.columns]
     return se.rank_by_cardinality(joined, cols).select("feature", "nunique", F.col("rank").cast("int"))
@@ -190,13 +193,18 @@ def ks_drift(spark: SparkSession, base_dir: str, ln_p_limit: float = -745.0) ->
 
 def drift_report(spark: SparkSession, base_dir: str, ln_p_limit: float = -745.0) -> DataFrame:
     """KS-flagged V columns with their per-class empirical distributions on train."""
-    train, test = tb.train_rows(spark, base_dir), tb.test_rows(spark, base_dir)
-    v_cols = [c for c in tb.columns_like(train, "V") if c in test.columns]
-    ks = se.ks_two_sample(train, test, v_cols).where(F.col("ln_p") < ln_p_limit)
+    train_cols = tb.read_table(spark, base_dir, tb.TRANSACTION_TABLES["train"]).columns
+    test_cols = tb.read_table(spark, base_dir, tb.TRANSACTION_TABLES["test"]).columns
+    v_cols = [c for c in train_cols if c.startswith("V") and c[1:].isdigit() and c in test_cols]
+    train = reliable_checkpoint(tb.train_rows(spark, base_dir, [LABEL, *v_cols]))
+    test = tb.test_rows(spark, base_dir, v_cols)
+    ks = reliable_checkpoint(se.ks_two_sample(train, test, v_cols).where(F.col("ln_p") < ln_p_limit))
+    # Flagged column names only (bounded by the schema width).
+    flagged = [r["feature"] for r in ks.select("feature").collect()]
     long = (
-        train.select(LABEL, *[F.col(c).cast("double").alias(c) for c in v_cols])
-        .unpivot([LABEL], v_cols, "feature", "value")
-        .join(ks.select("feature"), "feature", "left_semi")
+        train.select(LABEL, *[F.col(c).cast("double").alias(c) for c in flagged or v_cols[:1]])
+        .unpivot([LABEL], flagged or v_cols[:1], "feature", "value")
+        .where(F.col("feature").isin(*flagged) if flagged else F.lit(False))
     )
     class_rows = train.groupBy(LABEL).agg(F.count(F.lit(1)).alias("_rf_rows"))
     total = train.count()
