@@ -1,10 +1,9 @@
 """Reading the transaction, identity and score tables.
 
-Every reader returns plain DataFrames; nothing is collected.  Repeated rows
-are collapsed on the table's key: the tables guarantee that rows sharing a
-``TransactionID`` (or ``(run_name, TransactionID)`` for scores) are exact
-copies, so de-duplicating on the key gives the same rows as a whole-row
-``distinct`` while hashing one column instead of ~180.  Floating-point NaN is
+Every reader returns plain DataFrames; nothing is collected.  Exact repeated
+rows are collapsed after column pruning; the tables guarantee that rows
+sharing a ``TransactionID`` (or ``(run_name, TransactionID)`` for scores) are
+copies, so one row per key remains.  Floating-point NaN is
 turned into SQL NULL on entry, so "missing" has one meaning everywhere.
 """
 
@@ -124,8 +123,17 @@ def nan_to_null(df: DataFrame, columns: Iterable[str] | None = None) -> DataFram
 
 
 def dedupe(df: DataFrame, key: Sequence[str] = (ID,)) -> DataFrame:
-    """Collapse repeated rows.  Rows equal in ``key`` are copies, so one survives per key."""
-    return df.dropDuplicates(list(key))
+    """Collapse exact repeated rows.
+
+    The tables guarantee that rows equal in ``key`` are copies, so this leaves
+    one row per key.  A whole-row ``distinct`` is planned as a hash aggregate
+    keyed by the (pruned) row, which is cheaper than keeping the first of every
+    column per key; ``key`` must be among the columns.
+    """
+    missing = [k for k in key if k not in df.columns]
+    if missing:
+        raise ValueError(f"key columns {missing} are not selected")
+    return df.distinct()
 
 
 def load_clean(
