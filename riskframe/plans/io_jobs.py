@@ -33,7 +33,7 @@ def combined_transactions(spark: SparkSession, base_dir: str) -> tuple[DataFrame
 
 
 def write_combined(combined: DataFrame, table_dir: str) -> None:
-    combined.write.mode("overwrite").partitionBy(SPLIT).parquet(table_dir)
+    combined.write.mode("errorifexists").partitionBy(SPLIT).parquet(table_dir)
 
 
 def load_transactions(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
