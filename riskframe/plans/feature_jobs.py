@@ -92,11 +92,14 @@ def fill_sentinel_full(spark: SparkSession, base_dir: str) -> DataFrame:
     return sc.fill_sentinel(pair, exclude=[ID, tb.LABEL, SPLIT])
 
 
+FILL_SHOWN = ["card2", "card4", "dist1", "D1", "D3", "M4", "V20", "P_emaildomain"]
+
+
 def fill_sentinel(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Missing → −999 in numeric and '-999' in text columns of both transaction tables."""
-    return fill_sentinel_full(spark, base_dir).select(
-        ID, SPLIT, "card2", "card4", "dist1", "D1", "D3", "M4", "V20", "P_emaildomain"
-    )
+    """Missing → −999 in numeric and '-999' in text columns of both transaction tables
+    (the shown columns; :func:`fill_sentinel_full` treats every column the same way)."""
+    pair = tb.transaction_pair(spark, base_dir, FILL_SHOWN)
+    return sc.fill_sentinel(pair, exclude=[ID, tb.LABEL, SPLIT]).select(ID, SPLIT, *FILL_SHOWN)
 
 
 def null_infinities_full(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -105,9 +108,14 @@ def null_infinities_full(spark: SparkSession, base_dir: str) -> DataFrame:
     return sc.null_non_finite(pair)
 
 
+INFINITY_SHOWN = [tb.AMOUNT, "D3", "dist1", "V126"]
+
+
 def null_infinities(spark: SparkSession, base_dir: str) -> DataFrame:
-    """±infinity and NaN → NULL in every double column of both transaction tables."""
-    return null_infinities_full(spark, base_dir).select(ID, SPLIT, tb.AMOUNT, "D3", "dist1", "V126")
+    """±infinity and NaN → NULL in every double column of both transaction tables
+    (the shown columns; :func:`null_infinities_full` treats every double column)."""
+    pair = tb.transaction_pair(spark, base_dir, INFINITY_SHOWN)
+    return sc.null_non_finite(pair).select(ID, SPLIT, *INFINITY_SHOWN)
 
 
 def impute_mean(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -172,12 +180,10 @@ def family_columns(df: DataFrame, prefix: str) -> list[str]:
 
 def row_sum_by_family(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per row, sums of present values across the C, D and V column families."""
-    pair = tb.transaction_pair(spark, base_dir)
-    return pair.select(
-        ID,
-        SPLIT,
-        *[sc.row_sum(family_columns(pair, p)).alias(f"{p}_sum") for p in ("C", "D", "V")],
-    )
+    schema = tb.read_table(spark, base_dir, tb.TRANSACTION_TABLES["train"])
+    families = {p: family_columns(schema, p) for p in ("C", "D", "V")}
+    pair = tb.transaction_pair(spark, base_dir, [c for cols in families.values() for c in cols])
+    return pair.select(ID, SPLIT, *[sc.row_sum(cols).alias(f"{p}_sum") for p, cols in families.items()])
 
 
 def row_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
