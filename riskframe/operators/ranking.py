@@ -138,3 +138,67 @@ def running_sum(
         (F.col(f"_rf_l_{v}") + F.col(f"_rf_o_{v}")).alias(f"{prefix}{v}") for v in values
     ]
     return joined.select(*out_cols)
+
+
+def flag_smallest(
+    df: DataFrame,
+    group_by: Sequence[str],
+    order_by: Sequence[str],
+    how_many: DataFrame,
+    k_col: str,
+    u_col: str,
+    name: str = "_rf_keep",
+) -> DataFrame:
+    """Flag, in each group, the ``k`` rows first in ``order_by`` order, without sorting the group.
+
+    ``order_by`` starts with ``u_col``, a uniform number in [0, 1) (a seeded
+    hash), and ends with a unique key; ``how_many`` holds ``k_col`` per group.
+    Rows with ``u`` below a low bound are certainly among the first ``k`` and
+    rows above a high bound certainly not (bounds ``(k ∓ 6√k ∓ 10) / n``), so
+    only the thin band between them is ranked.  One count per group checks
+    the bounds; a group whose counts miss them is ranked in full, so the result
+    is always exact.
+    """
+    groups = list(group_by)
+    # Read several times below: save the (narrow) input once.
+    df = reliable_checkpoint(df)
+    sizes = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_rf_n"))
+    plan = sizes.join(how_many.select(*groups, F.col(k_col).alias("_rf_k")), groups)
+    slack = F.lit(6.0) * F.sqrt(F.col("_rf_k").cast("double")) + F.lit(10.0)
+    plan = plan.select(
+        *groups,
+        "_rf_k",
+        F.greatest(F.lit(0.0), (F.col("_rf_k") - slack) / F.col("_rf_n")).alias("_rf_lo"),
+        F.least(F.lit(1.0), (F.col("_rf_k") + slack) / F.col("_rf_n")).alias("_rf_hi"),
+    )
+    # The plan has one row per group.
+    banded = df.join(plan, groups)
+    check = banded.groupBy(*groups).agg(
+        F.count_if(F.col(u_col) < F.col("_rf_lo")).alias("_rf_below"),
+        F.count_if(F.col(u_col) < F.col("_rf_hi")).alias("_rf_upto"),
+        F.first("_rf_k").alias("_rf_k"),
+    )
+    missed = check.where((F.col("_rf_below") > F.col("_rf_k")) | (F.col("_rf_upto") < F.col("_rf_k")))
+    widen = missed.select(*groups, F.lit(True).alias("_rf_full"))
+    plan = (
+        plan.join(widen, groups, "left")
+        .withColumn("_rf_lo", F.when(F.col("_rf_full"), F.lit(0.0)).otherwise(F.col("_rf_lo")))
+        .withColumn("_rf_hi", F.when(F.col("_rf_full"), F.lit(1.0)).otherwise(F.col("_rf_hi")))
+        .drop("_rf_full")
+    )
+    plan = reliable_checkpoint(plan)
+    rows = df.join(plan, groups)
+    below = rows.where(F.col(u_col) < F.col("_rf_lo"))
+    below_counts = below.groupBy(*groups).agg(F.count(F.lit(1)).alias("_rf_before"))
+    band = rows.where((F.col(u_col) >= F.col("_rf_lo")) & (F.col(u_col) < F.col("_rf_hi")))
+    ranked = with_group_position(band, groups, list(order_by), name="_rf_rank")
+    ranked = ranked.join(below_counts, groups, "left").withColumn(
+        name, F.col("_rf_rank") < F.col("_rf_k") - F.coalesce(F.col("_rf_before"), F.lit(0))
+    )
+    above = rows.where(F.col(u_col) >= F.col("_rf_hi")).withColumn(name, F.lit(False))
+    keep_cols = [*df.columns, name]
+    return (
+        below.withColumn(name, F.lit(True)).select(*keep_cols)
+        .unionByName(ranked.select(*keep_cols))
+        .unionByName(above.select(*keep_cols))
+    )

@@ -4,9 +4,10 @@ Sample sizes are exact, so Spark's Bernoulli ``sample``/``sampleBy`` do not
 fit.  Randomness is a seeded 64-bit hash of the row key, so the same seed picks
 the same rows whatever the partitioning.
 
-* Without replacement: rank a class's rows by hash inside each bucket (a
-  distributed rank, not a per-bucket window, so a hot bucket is shared by many
-  tasks) and keep the first P.
+* Without replacement: keep the P rows of a class with the smallest seeded
+  hash in each bucket.  Rows far below or above the P-th hash are decided by
+  bounds checked with one count per bucket; only the thin band around it is
+  ranked (a distributed rank, so a hot bucket is shared by many tasks).
 * With replacement (a *draw join*): generate the draw numbers in chunks spread
   over the cluster, map each draw to ``hash mod class size`` and join it to the
   class's ranked rows.  A row drawn many times is a hot join key, which
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 
 from riskframe.operators.lookups import attach
 from riskframe.operators.ordering import mirror_column
-from riskframe.operators.ranking import with_group_position
+from riskframe.functions.scalars import uniform_hash
+from riskframe.operators.ranking import flag_smallest, with_group_position
 
 ID = "TransactionID"
 LABEL = "isFraud"
@@ -68,9 +70,9 @@ def downsample_by_bucket(
     eligible = counts.where((F.col("_rf_p") > 0) & (F.col("_rf_p") < F.col("_rf_n"))).select(*keys, "_rf_p")
     rows = df.join(eligible, keys)
     positives = rows.where(F.col(label) == 1)
-    negatives = rows.where(F.col(label) == 0).withColumn("_rf_h", _hash(seed, *row_key))
-    ranked = with_group_position(negatives, keys, ["_rf_h", *row_key], name="_rf_rank")
-    kept = ranked.where(F.col("_rf_rank") < F.col("_rf_p")).drop("_rf_h", "_rf_rank")
+    negatives = rows.where(F.col(label) == 0).withColumn("_rf_u", uniform_hash(seed, *row_key))
+    flagged = flag_smallest(negatives, keys, ["_rf_u", *row_key], eligible, "_rf_p", "_rf_u")
+    kept = flagged.where(F.col("_rf_keep")).drop("_rf_u", "_rf_keep")
     return positives.unionByName(kept).drop("_rf_p")
 
 
@@ -193,10 +195,12 @@ def sample_exact(
     df: DataFrame, fraction: float, seed: int = SEED_SELECT, row_key: Sequence[str] = (ID, DRAW)
 ) -> DataFrame:
     """Exactly round(fraction · rows) rows (half to even), uniformly without replacement."""
-    hashed = df.withColumn("_rf_h", _hash(seed, *row_key)).withColumn("_rf_all", F.lit(0))
-    ranked = with_group_position(hashed, ["_rf_all"], ["_rf_h", *row_key], name="_rf_rank", size_name="_rf_n")
-    keep = F.col("_rf_rank") < F.bround(F.col("_rf_n") * F.lit(fraction))
-    return ranked.where(keep).drop("_rf_h", "_rf_all", "_rf_rank", "_rf_n")
+    hashed = df.withColumn("_rf_u", uniform_hash(seed, *row_key)).withColumn("_rf_all", F.lit(0))
+    target = hashed.groupBy("_rf_all").agg(
+        F.bround(F.count(F.lit(1)) * F.lit(fraction)).cast("long").alias("_rf_k")
+    )
+    flagged = flag_smallest(hashed, ["_rf_all"], ["_rf_u", *row_key], target, "_rf_k", "_rf_u")
+    return flagged.where(F.col("_rf_keep")).drop("_rf_u", "_rf_all", "_rf_keep")
 
 
 def upsample_then_sample(df: DataFrame, fraction: float, label: str = LABEL, seed: int = SEED_UP) -> DataFrame:

@@ -215,3 +215,19 @@ def test_ks_distance(spark):
     row = ks_two_sample(a, b, ["x"]).first()
     assert row["ks_d"] == pytest.approx(0.5)
     assert row["ln_p"] == pytest.approx(min(0.0, math.log(2) - 2 * 0.25 * 16 / 8))
+
+
+def test_flag_smallest_is_exact_even_when_bounds_miss(spark):
+    from riskframe.operators.ranking import flag_smallest
+
+    # A skewed "uniform" column: every row has u = 0.5, so the band bounds miss and
+    # the group is ranked in full.
+    rows = spark.range(10000).select(F.col("id"), F.lit(0).alias("g"), F.lit(0.5).alias("u"))
+    k = spark.createDataFrame([(0, 100)], "g int, k long")
+    flagged = flag_smallest(rows, ["g"], ["u", "id"], k, "k", "u").where("_rf_keep")
+    assert sorted(r["id"] for r in flagged.collect()) == list(range(100))
+    # Uniform values: the band path picks exactly the k smallest.
+    uni = spark.range(10000).select("id", F.lit(0).alias("g"), sc.uniform_hash(5, "id").alias("u"))
+    got = sorted(r["id"] for r in flag_smallest(uni, ["g"], ["u", "id"], k, "k", "u").where("_rf_keep").collect())
+    expected = sorted(r["id"] for r in uni.orderBy("u", "id").limit(100).collect())
+    assert got == expected
