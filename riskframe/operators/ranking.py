@@ -34,7 +34,10 @@ def _cols(cols: Sequence[str | Column]) -> list[Column]:
 
 
 def _slices(df: DataFrame) -> int:
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+    """Slices for range partitioning: the shuffle width, at most four per core of the cluster."""
+    spark = df.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, min(configured, 4 * spark.sparkContext.defaultParallelism))
 
 
 def with_position(
