@@ -82,6 +82,38 @@ def apply_downcast(df: DataFrame, report: DataFrame) -> DataFrame:
     return df.withColumns({c: F.col(c).cast(t) for c, t in targets.items() if c in df.columns})
 
 
+# Columns per unpivot step.  One unpivot over a few hundred columns produces
+# generated code too large to compile, and Spark then interprets it row by row.
+UNPIVOT_WIDTH = 48
+
+
+def melt(
+    df: DataFrame,
+    ids: Sequence[str],
+    columns: Sequence[str],
+    name: str = "feature",
+    value: str = "value",
+    width: int = UNPIVOT_WIDTH,
+) -> DataFrame:
+    """Long form ``(ids…, name, value)`` of ``columns``, which must share one type.
+
+    Wide column lists are unpivoted in groups of ``width`` and the groups are
+    stacked.  Each group reads only its own columns from a columnar scan, and a
+    shuffle below ``df`` (a de-duplication, say) is planned once and reused.
+    """
+    cols = list(columns)
+    if not cols:
+        raise ValueError("no columns to unpivot")
+    parts = [
+        df.select(*ids, *cols[i : i + width]).unpivot(list(ids), cols[i : i + width], name, value)
+        for i in range(0, len(cols), width)
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def union_distinct(*frames: DataFrame) -> DataFrame:
     """Union by column name, then whole-row de-duplication (NULLs compare equal)."""
     out = frames[0]

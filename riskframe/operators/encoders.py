@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.scalars import standard_normal
+from riskframe.operators.columns import melt
 from riskframe.operators.lookups import attach
 from riskframe.operators.ranking import running_sum, with_group_position, with_position
 
@@ -282,9 +283,13 @@ def encode_categoricals_long(
     ``<col>_fq_enc``, ``<col>_code`` and ``<col>_target_var``.
     """
     cols = list(columns)
-    long = df.select(
-        id_col, split_col, F.col(label).cast("double").alias("_rf_y"), *[F.col(c).cast("string").alias(c) for c in cols]
-    ).unpivot([id_col, split_col, "_rf_y"], cols, "feature", "value")
+    long = melt(
+        df.select(
+            id_col, split_col, F.col(label).cast("double").alias("_rf_y"), *[F.col(c).cast("string").alias(c) for c in cols]
+        ),
+        [id_col, split_col, "_rf_y"],
+        cols,
+    )
     stats = long.groupBy("feature", "value").agg(
         F.count(F.lit(1)).alias("_rf_n"),
         F.var_samp(F.when(F.col(split_col) == "train", F.col("_rf_y"))).alias("_rf_var"),

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskframe.operators.columns import UNPIVOT_WIDTH, melt
 from riskframe.operators.ranking import running_sum, with_position
+from riskframe.session import reliable_checkpoint
 
 SPLIT = "split"
 
@@ -25,6 +27,9 @@ SPLIT = "split"
 # Value-count profiles
 
 
+_NUMERIC_KINDS = ("bigint", "int", "smallint", "tinyint", "double", "float")
+
+
 def value_counts_long(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``(by…, feature, value, cnt)``: rows per exact value (NULL kept) of every column.
 
@@ -33,14 +38,14 @@ def value_counts_long(df: DataFrame, columns: Sequence[str], by: Sequence[str] =
     aggregation, on the distinct values.
     """
     kinds = dict(df.dtypes)
-    numeric = [c for c in columns if kinds[c] in ("bigint", "int", "smallint", "tinyint", "double", "float")]
+    numeric = [c for c in columns if kinds[c] in _NUMERIC_KINDS]
     text = [c for c in columns if c not in numeric]
     parts = []
     for group, kind in ((numeric, "double"), (text, "string")):
         if not group:
             continue
         cast = df.select(*by, *[F.col(c).cast(kind).alias(c) for c in group])
-        long = cast.unpivot(list(by), list(group), "feature", "value")
+        long = melt(cast, list(by), list(group))
         counts = long.groupBy(*by, "feature", "value").agg(F.count(F.lit(1)).alias("cnt"))
         parts.append(counts.withColumn("value", F.col("value").cast("string")))
     out = parts[0]
@@ -49,12 +54,16 @@ def value_counts_long(df: DataFrame, columns: Sequence[str], by: Sequence[str] =
     return out
 
 
-def cardinality_gap(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Distinct values (NULL counted as a value) per column in train and test, and the gap."""
+def split_value_counts(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(split, feature, value, cnt)`` over train and test stacked."""
     pooled = train.select(*columns).withColumn(SPLIT, F.lit("train")).unionByName(
         test.select(*columns).withColumn(SPLIT, F.lit("test"))
     )
-    counts = value_counts_long(pooled, columns, by=[SPLIT])
+    return value_counts_long(pooled, columns, by=[SPLIT])
+
+
+def gap_from_counts(counts: DataFrame) -> DataFrame:
+    """Distinct values per feature in train and in test, and the gap, from split value counts."""
     per = counts.groupBy("feature").agg(
         F.count_if(F.col(SPLIT) == "train").alias("train_nunique"),
         F.count_if(F.col(SPLIT) == "test").alias("test_nunique"),
@@ -62,15 +71,9 @@ def cardinality_gap(train: DataFrame, test: DataFrame, columns: Sequence[str]) -
     return per.withColumn("gap", F.abs(F.col("train_nunique") - F.col("test_nunique")))
 
 
-def degenerate_columns(
-    train: DataFrame, test: DataFrame, columns: Sequence[str], threshold: float = 0.90
-) -> DataFrame:
-    """Flag columns that, in either table, have ≤ 1 distinct value, a NULL share above the
+def degenerate_from_counts(counts: DataFrame, threshold: float = 0.90) -> DataFrame:
+    """Per feature, whether in either split it has ≤ 1 distinct value, a NULL share above the
     threshold, or a top value (NULL counted) above the threshold."""
-    pooled = train.select(*columns).withColumn(SPLIT, F.lit("train")).unionByName(
-        test.select(*columns).withColumn(SPLIT, F.lit("test"))
-    )
-    counts = value_counts_long(pooled, columns, by=[SPLIT])
     per = counts.groupBy(SPLIT, "feature").agg(
         F.count_if(F.col("value").isNotNull()).alias("nunique"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("cnt"))), F.lit(0)).alias("nulls"),
@@ -85,6 +88,87 @@ def degenerate_columns(
     return per.groupBy("feature").agg(F.bool_or(bad).alias("flagged"))
 
 
+def cardinality_gap(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Distinct values (NULL counted as a value) per column in train and test, and the gap."""
+    return gap_from_counts(split_value_counts(train, test, columns))
+
+
+def degenerate_columns(
+    train: DataFrame,
+    test: DataFrame,
+    columns: Sequence[str],
+    threshold: float = 0.90,
+    accuracy: int = 100,
+) -> DataFrame:
+    """Flag columns that, in either table, have ≤ 1 distinct value, a NULL share above the
+    threshold, or a top value (NULL counted) above the threshold.
+
+    A value holding more than half of a split's present values is that split's
+    median.  So for a threshold above one half the top value is found without
+    counting every value: one aggregate takes per split and column the row and
+    present counts, whether the minimum equals the maximum, and an approximate
+    median (rank error ``1 / accuracy``, a bounded sketch); a second counts the
+    rows equal to that median.  Both shuffle one row per task, split and column
+    instead of one row per distinct value.  Text is ordered by a 64-bit hash;
+    should two different texts share the candidate's hash, that column is
+    counted value by value.  Lower thresholds use full value counts.
+    """
+    t = float(threshold)
+    if t <= 0.5 + 2.0 / accuracy:
+        return degenerate_from_counts(split_value_counts(train, test, columns), t)
+    cols = list(columns)
+    pooled = train.select(*cols).withColumn(SPLIT, F.lit("train")).unionByName(
+        test.select(*cols).withColumn(SPLIT, F.lit("test"))
+    )
+    kinds = dict(pooled.dtypes)
+    numeric = [c for c in cols if kinds[c] in _NUMERIC_KINDS]
+    text = [c for c in cols if c not in numeric]
+    parts = []
+    if numeric:
+        nums = melt(pooled.select(SPLIT, *[F.col(c).cast("double").alias(c) for c in numeric]), [SPLIT], numeric)
+        parts.append(nums.select(SPLIT, "feature", F.col("value").alias("_rf_key"), F.lit(None).cast("string").alias("_rf_text")))
+    if text:
+        texts = melt(pooled.select(SPLIT, *[F.col(c).cast("string").alias(c) for c in text]), [SPLIT], text)
+        # 53 bits of the hash: the sketch keeps doubles, which hold such integers exactly.
+        hashed = F.when(F.col("value").isNotNull(), F.shiftright(F.xxhash64("value"), 11).cast("double"))
+        parts.append(texts.select(SPLIT, "feature", hashed.alias("_rf_key"), F.col("value").alias("_rf_text")))
+    long = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    key, txt = F.col("_rf_key"), F.col("_rf_text")
+    first = long.groupBy(SPLIT, "feature").agg(
+        F.count(F.lit(1)).alias("_rf_rows"),
+        F.count(key).alias("_rf_present"),
+        F.coalesce(F.min(txt) == F.max(txt), F.min(key) == F.max(key)).alias("_rf_one"),
+        F.percentile_approx(key, 0.5, accuracy).alias("_rf_mid"),
+    )
+    # Saved: read by the join below and by the answer; one row per split and column.
+    first = reliable_checkpoint(first)
+    same = key == F.col("_rf_mid")
+    second = (
+        long.join(F.broadcast(first.select(SPLIT, "feature", "_rf_mid")), [SPLIT, "feature"])
+        .groupBy(SPLIT, "feature")
+        .agg(
+            F.count_if(same).alias("_rf_top"),
+            (~F.min(F.when(same, txt)).eqNullSafe(F.max(F.when(same, txt)))).alias("_rf_clash"),
+        )
+    )
+    rows, present, t_lit = F.col("_rf_rows"), F.col("_rf_present"), F.lit(t)
+    bad = (
+        (present == 0)
+        | F.coalesce(F.col("_rf_one"), F.lit(False))
+        | ((rows - present) / rows > t_lit)
+        | (F.col("_rf_top") / rows > t_lit)
+    )
+    per = reliable_checkpoint(
+        first.join(second, [SPLIT, "feature"]).select("feature", bad.alias("_rf_bad"), "_rf_clash")
+    )
+    clashed = [r["feature"] for r in per.where("_rf_clash").select("feature").distinct().collect()]
+    fast = per.where(~F.col("feature").isin(*clashed)) if clashed else per
+    out = fast.groupBy("feature").agg(F.bool_or("_rf_bad").alias("flagged"))
+    if clashed:
+        out = out.unionByName(degenerate_from_counts(split_value_counts(train, test, clashed), t))
+    return out
+
+
 def binary_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Numeric columns with at least one value, every value 0 or 1 (one wide aggregate)."""
     aggs = []
@@ -138,7 +222,12 @@ def pair_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         for i in range(len(cols))
         for j in range(i + 1, len(cols))
     ]
-    long = df.select(F.inline(F.array(*pairs)))
+    # Pairs in groups, as in ``melt``, so each expansion compiles to native code.
+    width = UNPIVOT_WIDTH
+    parts = [df.select(F.inline(F.array(*pairs[k : k + width]))) for k in range(0, len(pairs), width)]
+    long = parts[0]
+    for p in parts[1:]:
+        long = long.unionByName(p)
     both = F.col("x").isNotNull() & F.col("y").isNotNull()
     stats = long.groupBy("ia", "ib").agg(
         F.regr_count("y", "x").alias("n"),
@@ -299,8 +388,7 @@ def ks_two_sample(train: DataFrame, test: DataFrame, columns: Sequence[str]) ->
     """
     def long(df: DataFrame, side: str) -> DataFrame:
         return (
-            df.select(*[F.col(c).cast("double").alias(c) for c in columns])
-            .unpivot([], list(columns), "feature", "value")
+            melt(df.select(*[F.col(c).cast("double").alias(c) for c in columns]), [], list(columns))
             .where(F.col("value").isNotNull())
             .withColumn("side", F.lit(side))
         )

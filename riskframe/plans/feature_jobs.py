@@ -14,6 +14,7 @@ from riskframe.functions import calendar as cal
 from riskframe.functions import scalars as sc
 from riskframe.functions import tokens as tk
 from riskframe.operators import aggregates as ag
+from riskframe.operators.columns import melt
 from riskframe.operators.quantiles import exact_quantiles
 from riskframe.sources import tables as tb
 
@@ -131,7 +132,7 @@ def column_modes(df: DataFrame, columns: list[str]) -> DataFrame:
 
     One unpivot and a count per (column, value), partially aggregated.
     """
-    long = df.select(*[F.col(c).cast("string").alias(c) for c in columns]).unpivot([], columns, "feature", "value")
+    long = melt(df.select(*[F.col(c).cast("string").alias(c) for c in columns]), [], columns)
     counts = long.where(F.col("value").isNotNull()).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
     return counts.groupBy("feature").agg(F.min_by("value", F.struct((-F.col("n")).alias("k"), F.col("value"))).alias("mode"))
 

@@ -8,7 +8,9 @@ from pyspark.sql import types as T
 
 from riskframe.functions import scalars as sc
 from riskframe.operators import selection as se
+from riskframe.operators.columns import melt
 from riskframe.operators.ordering import ecdf_by_class as ecdf_table
+from riskframe.operators.ranking import running_sum
 from riskframe.session import reliable_checkpoint
 from riskframe.sources import tables as tb
 
@@ -202,8 +204,7 @@ def drift_report(spark: SparkSession, base_dir: str, ln_p_limit: float = -745.0)
     # Flagged column names only (bounded by the schema width).
     flagged = [r["feature"] for r in ks.select("feature").collect()]
     long = (
-        train.select(LABEL, *[F.col(c).cast("double").alias(c) for c in flagged or v_cols[:1]])
-        .unpivot([LABEL], flagged or v_cols[:1], "feature", "value")
+        melt(train.select(LABEL, *[F.col(c).cast("double").alias(c) for c in flagged or v_cols[:1]]), [LABEL], flagged or v_cols[:1])
         .where(F.col("feature").isin(*flagged) if flagged else F.lit(False))
     )
     class_rows = train.groupBy(LABEL).agg(F.count(F.lit(1)).alias("_rf_rows"))
@@ -211,8 +212,6 @@ def drift_report(spark: SparkSession, base_dir: str, ln_p_limit: float = -745.0)
     nonnull = long.where(F.col("value").isNotNull())
     per_class = nonnull.groupBy("feature", LABEL).agg(F.count(F.lit(1)).alias("_rf_nn"))
     counts = nonnull.groupBy("feature", LABEL, "value").agg(F.count(F.lit(1)).alias("_rf_cnt"))
-    from riskframe.operators.ranking import running_sum
-
     cum = running_sum(counts, ["feature", LABEL], ["value"], ["_rf_cnt"], prefix="_rf_cum")
     return (
         cum.join(per_class, ["feature", LABEL])

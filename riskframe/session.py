@@ -1,8 +1,8 @@
 """Session-level helpers: the shared checkpoint folder and job output locations.
 
-Long plans (ranks, running sums, model loops) cut their lineage with reliable
-checkpoints so that a lost executor recomputes only from the last saved
-stage.  The folder comes from the session (``spark.checkpoint.dir``); a
+Long plans (ranks, running sums, model loops) cut their lineage with tables
+saved in the shared checkpoint folder, so that a lost executor recomputes
+only from the last saved stage.  The folder comes from the session (``spark.checkpoint.dir``); a
 private folder is created only for a local session that has none, as in tests.
 """
 
@@ -37,9 +37,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder and cut its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Save ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    The lineage is cut as with ``DataFrame.checkpoint``, but later stages read
+    a compressed columnar table: a stage that needs a few columns of a wide
+    saved table reads only those, and the scan reports its real size to the
+    planner.  Values that depend on the physical layout (row ids, slice
+    numbers) are stored as data, so they survive the round trip.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def output_dir(spark: SparkSession, name: str) -> str:

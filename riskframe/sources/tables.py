@@ -126,14 +126,16 @@ def dedupe(df: DataFrame, key: Sequence[str] = (ID,)) -> DataFrame:
     """Collapse exact repeated rows.
 
     The tables guarantee that rows equal in ``key`` are copies, so this leaves
-    one row per key.  A whole-row ``distinct`` is planned as a hash aggregate
-    keyed by the (pruned) row, which is cheaper than keeping the first of every
-    column per key; ``key`` must be among the columns.
+    one row per key.  Rows are hash-partitioned on ``key`` (a cheap hash of one
+    or two columns), which already brings copies together, so the whole-row
+    ``distinct`` after it needs no second shuffle; the result stays partitioned
+    by ``key`` and joins on it reuse that layout.  ``key`` must be among the
+    columns.
     """
     missing = [k for k in key if k not in df.columns]
     if missing:
         raise ValueError(f"key columns {missing} are not selected")
-    return df.distinct()
+    return df.repartition(*key).distinct()
 
 
 def load_clean(

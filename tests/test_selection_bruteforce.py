@@ -109,3 +109,56 @@ def test_pca_matches_numpy(table):
     expected = x @ comps
     assert np.allclose(np.sort(out[:, 0]), np.sort(expected[:, 0]), atol=1e-8)
     assert np.allclose(np.sort(out[:, 1]), np.sort(expected[:, 1]), atol=1e-8)
+
+
+def brute_degenerate(frames, cols, t):
+    """Per column: in any split, ≤ 1 distinct value, NULL share above t, or top value
+    (NULL counted) above t — by counting every value with pandas."""
+    out = {}
+    for c in cols:
+        bad = False
+        for pdf in frames:
+            s = pdf[c]
+            n = len(s)
+            counts = s.value_counts(dropna=False)
+            bad |= s.nunique(dropna=True) <= 1 or s.isna().sum() / n > t or counts.max() / n > t
+        out[c] = bool(bad)
+    return out
+
+
+@pytest.fixture(scope="module")
+def screen_tables(spark):
+    rng = np.random.default_rng(11)
+
+    def build(n, flip):
+        return pd.DataFrame(
+            {
+                "spread": rng.normal(size=n),
+                "const": np.full(n, 2.0),
+                "mostly_null": np.where(rng.random(n) < 0.95, np.nan, 1.0),
+                "near_const": np.where(rng.random(n) < (0.97 if flip else 0.5), 0.0, rng.normal(size=n)),
+                "signed_zero": np.where(rng.random(n) < 0.5, -0.0, 0.0),
+                "at_share": np.where(np.arange(n) < int(n * 0.9), 7.0, np.arange(n, dtype=float)),
+                "word": np.where(rng.random(n) < 0.93, "W", rng.choice(["a", "b", "c"], size=n)),
+                "words": rng.choice(["a", "b", "c", None], size=n),
+            }
+        )
+
+    train, test = build(300, flip=False), build(200, flip=True)
+    schema = "spread double, const double, mostly_null double, near_const double, signed_zero double, at_share double, word string, words string"
+
+    def to_spark(pdf):
+        return spark.createDataFrame(pdf.astype(object).where(pd.notna(pdf), None), schema)
+
+    return train, test, to_spark(train), to_spark(test)
+
+
+@pytest.mark.parametrize("t", [0.9, 0.6, 0.4])
+def test_degenerate_columns_matches_full_counts(screen_tables, t):
+    train, test, strain, stest = screen_tables
+    cols = list(train.columns)
+    got = {r["feature"]: r["flagged"] for r in se.degenerate_columns(strain, stest, cols, t).collect()}
+    assert got == brute_degenerate([train, test], cols, t)
+    if t == 0.9:
+        # 97% zeros in test only; exactly 90% sevens is not above the threshold.
+        assert got["near_const"] is True and got["at_share"] is False and got["word"] is True
