@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.llm.id_filter import join_listed
 from riskframe.llm.word_arrays import Words, gram_hashes, mix, split_words, text_blocks
 from riskframe.session import reliable_checkpoint
 
@@ -225,7 +226,7 @@ def _links(texts: DataFrame, distinct: DataFrame, words: int, percent: int) -> D
         .groupBy("id")
         .agg(F.collect_list("tile").alias("tiles"))
     )
-    dealt = texts.join(tiles, "id").mapInArrow(
+    dealt = join_listed(texts, reliable_checkpoint(tiles), "id").mapInArrow(
         partial(_deal, size=words), "cell long, hub long, low int, high int, id long, shingles binary"
     )
 
