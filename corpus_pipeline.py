@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.benchmark_leaks import find_leaks
+from riskframe.llm.id_filter import drop_listed
 from riskframe.llm.near_copies import near_copies
 from riskframe.llm.quality import fit_quality, held_out, score_quality
 from riskframe.llm.shards import assign_shards
@@ -32,13 +33,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 def keep_distinct(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keeps one document of each near-copy group: the one with the smallest id."""
     copies = near_copies(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return drop_listed(docs, reliable_checkpoint(copies), "doc_id")
 
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Removes documents that repeat a benchmark item."""
     leaks = find_leaks(docs, spark.read.parquet(f"{base_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    return drop_listed(docs, reliable_checkpoint(leaks), "doc_id")
 
 
 def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -27,8 +27,8 @@ STEM_BYTES, STEMS = 5, 1 << 18
 FLAT_PRIOR, CORPUS_PRIOR = 1.0, 100.0
 #: Likelihood ratio (twice the logarithm) against even odds that a stem needs, and the cost of any other word.
 SIGNIFICANT, COST = 12.0, 0.5
-#: About this many labelled rows calibrate the scores.
-CALIBRATION_ROWS = 50_000
+#: About this many labelled rows are used to learn the odds and to calibrate the scores.
+FIT_ROWS = 50_000
 
 
 def _stems(words: Words) -> np.ndarray:
@@ -146,18 +146,20 @@ def find_toxic_passages(docs: DataFrame, model: ToxicityModel, expected: float =
     )
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = CALIBRATION_ROWS) -> ToxicityModel:
-    """Learns stem scores from all ``labels`` (``doc_id``, ``label`` 0 or 1) and the corpus.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> ToxicityModel:
+    """Learns stem scores from ``labels`` (``doc_id``, ``label`` 0 or 1) and the stems of the whole corpus.
 
-    Of labelled documents with the same text, one counts.  About ``rows`` labelled documents, chosen by
-    a hash of the id, calibrate how surprising a passage must be.  Without labels of both kinds every
-    score is a half.
+    About ``rows`` labelled documents take part, chosen by a hash of the id, so their labels can go
+    to every task.  Of labelled documents with the same text, one counts towards the odds.  Without labels of
+    both kinds every score is a half.
     """
     labels = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").select("doc_id", F.col("label").cast("int").alias("label"))
-    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash")).join(labels, "doc_id")
+    share = min(1.0, rows / max(1, labels.count()))
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    hashed = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "label", F.xxhash64("text").alias("text_hash"))
     single = hashed.groupBy("text_hash", "label").agg(F.min("doc_id").alias("doc_id")).drop("text_hash")
     counted = (
-        docs.select("doc_id", "text").join(single, "doc_id", "left").select("text", "label")
+        docs.select("doc_id", "text").join(F.broadcast(single), "doc_id", "left").select("text", "label")
         .mapInArrow(_count, "stem long, texts long, clean long, toxic long")
         .groupBy("stem").agg(*(F.sum(c).alias(c) for c in ("texts", "clean", "toxic"))).toArrow()
     )
@@ -165,8 +167,6 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = CALIBRATION_ROW
     for row, name in enumerate(("texts", "clean", "toxic")):
         tables[row, counted.column("stem").to_numpy()] = counted.column(name).to_numpy()
     model = stem_scores(*tables)
-    share = min(1.0, rows / max(1, labels.count()))
-    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     sample = find_toxic_passages(docs.join(F.broadcast(chosen), "doc_id", "left_semi"), model)
     seen = sample.join(F.broadcast(chosen), "doc_id").select("label", "best", "n_words").toPandas()
     return _calibrated(model, seen["best"].to_numpy(), seen["n_words"].to_numpy(), seen["label"].to_numpy())
