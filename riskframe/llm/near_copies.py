@@ -7,8 +7,9 @@ coordinate with chance *s*, so pairs at the wanted similarity almost surely agre
 coordinate values of either document, and only those are posted.
 
 Documents posted under one value meet in the group of that value's smallest document.  Groups are
-compared in tiles of bounded size on the full shingle sets, and a tile returns a forest of links,
-never all pairs.  Documents with equal shingle sets are one document throughout.
+handled in tiles of bounded size.  First the collisions of whole signatures are counted, and only
+documents with a partner above the threshold go on.  Then their full shingle sets are compared, and
+a tile returns a forest of links, never all pairs.  Documents with equal shingle sets are one document throughout.
 """
 
 from __future__ import annotations
@@ -81,6 +82,28 @@ def _post(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.
         yield pa.RecordBatch.from_arrays([pa.array(np.take_along_axis(keys, order, 1).ravel()), pa.array(ids)], ["key", "id"])
 
 
+def _by_hub(tile: pa.Table) -> list[np.ndarray]:
+    """The rows of each group in a tile, in id order."""
+    hubs = tile.column("hub").to_numpy()
+    order = np.lexsort((tile.column("id").to_numpy(), hubs))
+    return np.split(order, np.flatnonzero(np.diff(hubs[order])) + 1)
+
+
+def _colliding(tile: pa.Table) -> pa.Table:
+    """The members of a tile that agree with another member of their group in ``MATCHES`` coordinates."""
+    tile = tile.combine_chunks()
+    keys = tile.column("keys").chunk(0).flatten().to_numpy().reshape(-1, COORDINATES)
+    kept = []
+    for group in _by_hub(tile):
+        own = keys[group]
+        matches = np.zeros((len(group), len(group)), dtype=np.int8)
+        for column in own.T:
+            matches += column[:, None] == column
+        np.fill_diagonal(matches, 0)
+        kept.append(group[matches.max(axis=1) >= MATCHES])
+    return tile.drop_columns(["keys"]).take(np.concatenate(kept))
+
+
 def _deal(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """A row per tile of each document, with its shingle set."""
     for block in text_blocks(batches, "text", 1 << 20):
@@ -128,12 +151,9 @@ def _forest(linked: np.ndarray) -> np.ndarray:
 
 
 def _compare(tile: pa.Table, percent: int) -> pa.Table:
-    hubs, ids = tile.column("hub").to_numpy(), tile.column("id").to_numpy()
-    order = np.lexsort((ids, hubs))
-    blobs = tile.column("shingles").combine_chunks()
-    cuts = np.flatnonzero(np.diff(hubs[order])) + 1
+    ids, blobs = tile.column("id").to_numpy(), tile.column("shingles").combine_chunks()
     members, roots = [], []
-    for group in np.split(order, cuts):
+    for group in _by_hub(tile):
         sets = [np.frombuffer(blobs[int(i)].as_buffer(), dtype=np.uint64) for i in group]
         root = _forest(_linked(sets, percent))
         moved = root != np.arange(len(group))
@@ -210,22 +230,21 @@ def _links(texts: DataFrame, distinct: DataFrame, words: int, percent: int) -> D
     parts = F.ceil(F.col("size") / TILE).cast("int")
     part, other = F.pmod(F.xxhash64("id"), "parts").cast("int"), F.col("other")
     whole = F.col("parts") == 1
-    tiles = (
+    tiled = (
         members.join(sizes, "hub")
         .select("hub", "id", parts.alias("parts"))
         .select("*", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
         .select(
+            F.when(whole, F.pmod(F.xxhash64("hub"), F.lit(small))).otherwise(-1 - F.col("hub")).alias("cell"),
+            "hub",
+            F.least("part", other).alias("low"),
+            F.greatest("part", other).alias("high"),
             "id",
-            F.struct(
-                F.when(whole, F.pmod(F.xxhash64("hub"), F.lit(small))).otherwise(-1 - F.col("hub")).alias("cell"),
-                "hub",
-                F.least("part", other).alias("low"),
-                F.greatest("part", other).alias("high"),
-            ).alias("tile"),
         )
-        .groupBy("id")
-        .agg(F.collect_list("tile").alias("tiles"))
+        .join(distinct.select("id", "keys"), "id")
     )
+    colliding = tiled.groupBy("cell", "low", "high").applyInArrow(_colliding, "id long, cell long, hub long, low int, high int")
+    tiles = colliding.groupBy("id").agg(F.collect_list(F.struct("cell", "hub", "low", "high")).alias("tiles"))
     dealt = join_listed(texts, reliable_checkpoint(tiles), "id").mapInArrow(
         partial(_deal, size=words), "cell long, hub long, low int, high int, id long, shingles binary"
     )
