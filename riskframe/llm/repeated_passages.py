@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from riskframe.llm.word_arrays import gram_hashes, mix, split_words
 
 #: Bytes of text in a group; hashes are dealt into as many buckets as there are groups.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
 _ANCHOR_BITS = np.uint64(30)
 
 
