@@ -45,8 +45,9 @@ def keep_unleaked(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
 def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Takes documents as often as their source's weight asks for: a row per copy, none for those left out."""
     copies = mix_sources(docs).select("doc_id", "copies").distinct()
-    taken = docs.join(copies, "doc_id", "left").withColumn("copies", F.coalesce("copies", F.lit(1)))
-    return taken.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    rows = docs.select("doc_id", F.struct(*docs.columns).alias("row"))
+    taken = rows.join(copies, "doc_id", "left").withColumn("copies", F.coalesce("copies", F.lit(1)))
+    return taken.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

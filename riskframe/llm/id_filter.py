@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 CELLS = 1 << 19
 
 
-def _cell(column: str) -> Column:
+def _cell(column: Column) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(CELLS)).cast("int")
 
 
 def _split(rows: DataFrame, ids: DataFrame, column: str, how: str) -> DataFrame:
-    cells = ids.select(_cell(column).alias("_cell")).distinct()
-    return rows.join(F.broadcast(cells), _cell(column) == F.col("_cell"), how)
+    cells = ids.select(_cell(F.col(column)).alias("_cell")).distinct()
+    return rows.join(F.broadcast(cells), rows[column].isNotNull() & (_cell(rows[column]) == cells["_cell"]), how)
 
 
 def join_listed(rows: DataFrame, listed: DataFrame, column: str) -> DataFrame:

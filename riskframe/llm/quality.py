@@ -122,7 +122,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS, metada
     labels = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").select("doc_id", F.col("label").cast("double").alias("label"))
     share = min(1.0, rows / max(1, labels.count()))
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    sample = docs.join(F.broadcast(chosen), "doc_id").select("label", "text", *metadata)
+    sample = docs.select("doc_id", "text", *metadata).join(F.broadcast(chosen), "doc_id")
     found = sample.mapInArrow(partial(_sparse, metadata=tuple(metadata)), "label double, places binary, values binary").toArrow()
     width = WORD_FEATURES + BYTE_FEATURES + SHAPE_FEATURES + len(metadata)
     sparse = sorted(

@@ -51,20 +51,25 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class ToxicityModel:
-    """``scores`` per stem; ``decay`` and ``rate`` of high sums in clean text; ``slope`` and ``lift`` of the calibration."""
+    """``scores`` per stem; ``decay`` and ``rate`` of high sums in clean text; ``slope`` and ``lift`` of the calibration.
+
+    ``silent`` is the score of texts without any toxic word.
+    """
 
     scores: np.ndarray
     decay: float
     rate: float = 1.0
     slope: float = 1.0
     lift: float = 0.0
+    silent: float = 0.5
 
     def surprise(self, best: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Minus the logarithm of how many segments of at least ``best`` a clean text holds."""
         return self.decay * best - np.log(self.rate * np.maximum(words, 1))
 
     def probability(self, best: np.ndarray, words: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.surprise(best, words) + self.lift, -30, 30)))
+        curve = 1 / (1 + np.exp(-np.clip(self.slope * self.surprise(best, words) + self.lift, -30, 30)))
+        return np.where(best > 0, curve, self.silent)
 
 
 def stem_scores(texts: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
@@ -153,13 +158,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> To
     to every task.  Of labelled documents with the same text, one counts towards the odds.  Without labels of
     both kinds every score is a half.
     """
+    docs = docs.select("doc_id", "text")
     labels = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").select("doc_id", F.col("label").cast("int").alias("label"))
     share = min(1.0, rows / max(1, labels.count()))
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     hashed = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "label", F.xxhash64("text").alias("text_hash"))
     single = hashed.groupBy("text_hash", "label").agg(F.min("doc_id").alias("doc_id")).drop("text_hash")
     counted = (
-        docs.select("doc_id", "text").join(F.broadcast(single), "doc_id", "left").select("text", "label")
+        docs.join(F.broadcast(single), "doc_id", "left").select("text", "label")
         .mapInArrow(_count, "stem long, texts long, clean long, toxic long")
         .groupBy("stem").agg(*(F.sum(c).alias(c) for c in ("texts", "clean", "toxic"))).toArrow()
     )
@@ -184,7 +190,8 @@ def _calibrated(model: ToxicityModel, best: np.ndarray, words: np.ndarray, label
         p = 1 / (1 + np.exp(-np.clip(x @ curve, -30, 30)))
         step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (labels - p) - ridge @ curve)
         curve += np.clip(step, -2, 2)
-    return ToxicityModel(model.scores, model.decay, rate, *map(float, curve))
+    silent = labels[best == 0]
+    return ToxicityModel(model.scores, model.decay, rate, *map(float, curve), min(0.49, (silent.sum() + 0.1) / (len(silent) + 1)))
 
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
