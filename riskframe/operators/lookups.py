@@ -32,6 +32,11 @@ def attach(
     return df.join(renamed, cond, "left").drop(*[f"_rf_k_{k}" for k in keys])
 
 
+def broadcast_small(table: DataFrame, most_rows: int = 10_000) -> DataFrame:
+    """Marks a saved table for broadcasting if it is small by count; a larger one is joined by shuffling."""
+    return F.broadcast(table) if table.limit(most_rows + 1).count() <= most_rows else table
+
+
 def value_counts(df: DataFrame, keys: Sequence[str], name: str, skip_null: bool = True) -> DataFrame:
     """Rows per key value; NULL keys are dropped unless ``skip_null`` is False."""
     src = df

@@ -22,6 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.operators.lookups import broadcast_small
 from riskframe.session import reliable_checkpoint
 
 _LOCAL_BITS = 33
@@ -33,13 +34,6 @@ def _cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def _slices(df: DataFrame) -> int:
-    """Slices for range partitioning: the shuffle width, at most four per core of the cluster."""
-    spark = df.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(configured, 4 * spark.sparkContext.defaultParallelism))
-
-
 def with_position(
     df: DataFrame,
     order_by: Sequence[str | Column],
@@ -51,10 +45,11 @@ def with_position(
     ``order_by`` must not tie (end it with a unique id).  Plain column names
     are expected so the key can be range-partitioned.
     """
-    n = slices or _slices(df)
     keys = _cols(order_by)
+    # Without a number the shuffle width holds, and adaptive execution joins small neighbours.
+    ranged = df.repartitionByRange(slices, *keys) if slices else df.repartitionByRange(*keys)
     numbered = (
-        df.repartitionByRange(n, *keys)
+        ranged
         .sortWithinPartitions(*keys)
         .withColumn("_rf_mid", F.monotonically_increasing_id())
     )
@@ -65,7 +60,7 @@ def with_position(
             _LOCAL: F.col("_rf_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),
         }
     ).drop("_rf_mid")
-    # One row per slice: small by construction (at most ``n`` rows).
+    # One row per slice: small by construction.
     sizes = numbered.groupBy(_PART).agg(F.count(F.lit(1)).alias("_rf_n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
@@ -97,6 +92,7 @@ def with_group_position(
     starts = starts.select(
         *[F.col(g).alias(f"_rf_g_{g}") for g in group_by], "_rf_start", "_rf_size"
     )
+    starts = broadcast_small(reliable_checkpoint(starts))
     cond = [F.col(g).eqNullSafe(F.col(f"_rf_g_{g}")) for g in group_by]
     out = ranked.join(starts, cond).drop(*[f"_rf_g_{g}" for g in group_by])
     out = out.withColumn(name, F.col("_rf_global") - F.col("_rf_start"))
@@ -120,7 +116,7 @@ def running_sum(
     """
     order_cols = [F.col(c).desc() if descending else F.col(c).asc() for c in order_by]
     keys = [F.col(g).asc() for g in group_by] + order_cols
-    sliced = df.repartitionByRange(_slices(df), *keys).withColumn(_PART, F.spark_partition_id())
+    sliced = df.repartitionByRange(*keys).withColumn(_PART, F.spark_partition_id())
     local = Window.partitionBy(_PART, *group_by).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -174,30 +170,28 @@ def flag_smallest(
         F.greatest(F.lit(0.0), (F.col("_rf_k") - slack) / F.col("_rf_n")).alias("_rf_lo"),
         F.least(F.lit(1.0), (F.col("_rf_k") + slack) / F.col("_rf_n")).alias("_rf_hi"),
     )
-    # The plan has one row per group.
+    # One row per group: with few groups the rows stay where they are, however uneven the groups.
+    plan = broadcast_small(reliable_checkpoint(plan))
     banded = df.join(plan, groups)
     check = banded.groupBy(*groups).agg(
         F.count_if(F.col(u_col) < F.col("_rf_lo")).alias("_rf_below"),
         F.count_if(F.col(u_col) < F.col("_rf_hi")).alias("_rf_upto"),
         F.first("_rf_k").alias("_rf_k"),
     )
-    missed = check.where((F.col("_rf_below") > F.col("_rf_k")) | (F.col("_rf_upto") < F.col("_rf_k")))
-    widen = missed.select(*groups, F.lit(True).alias("_rf_full"))
+    missed = (F.col("_rf_below") > F.col("_rf_k")) | (F.col("_rf_upto") < F.col("_rf_k"))
+    counted = check.select(*groups, missed.alias("_rf_full"), F.when(missed, 0).otherwise(F.col("_rf_below")).alias("_rf_before"))
     plan = (
-        plan.join(widen, groups, "left")
+        plan.join(counted, groups)
         .withColumn("_rf_lo", F.when(F.col("_rf_full"), F.lit(0.0)).otherwise(F.col("_rf_lo")))
         .withColumn("_rf_hi", F.when(F.col("_rf_full"), F.lit(1.0)).otherwise(F.col("_rf_hi")))
         .drop("_rf_full")
     )
-    plan = reliable_checkpoint(plan)
+    plan = broadcast_small(reliable_checkpoint(plan))
     rows = df.join(plan, groups)
     below = rows.where(F.col(u_col) < F.col("_rf_lo"))
-    below_counts = below.groupBy(*groups).agg(F.count(F.lit(1)).alias("_rf_before"))
     band = rows.where((F.col(u_col) >= F.col("_rf_lo")) & (F.col(u_col) < F.col("_rf_hi")))
     ranked = with_group_position(band, groups, list(order_by), name="_rf_rank")
-    ranked = ranked.join(below_counts, groups, "left").withColumn(
-        name, F.col("_rf_rank") < F.col("_rf_k") - F.coalesce(F.col("_rf_before"), F.lit(0))
-    )
+    ranked = ranked.withColumn(name, F.col("_rf_rank") < F.col("_rf_k") - F.col("_rf_before"))
     above = rows.where(F.col(u_col) >= F.col("_rf_hi")).withColumn(name, F.lit(False))
     keep_cols = [*df.columns, name]
     return (

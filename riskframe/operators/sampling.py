@@ -21,10 +21,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.operators.lookups import attach
+from riskframe.operators.lookups import attach, broadcast_small
 from riskframe.operators.ordering import mirror_column
 from riskframe.functions.scalars import uniform_hash
 from riskframe.operators.ranking import flag_smallest, with_group_position
+from riskframe.session import reliable_checkpoint
 
 ID = "TransactionID"
 LABEL = "isFraud"
@@ -37,13 +38,6 @@ SEED_UP = 123
 SEED_SELECT = 99
 
 
-def _slices(df: DataFrame) -> int:
-    """Slices for range partitioning: the shuffle width, at most four per core of the cluster."""
-    spark = df.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(configured, 4 * spark.sparkContext.defaultParallelism))
-
-
 def _hash(seed: int, *cols: str | Column) -> Column:
     return F.xxhash64(F.lit(seed), *[F.col(c) if isinstance(c, str) else c for c in cols])
 
@@ -71,6 +65,7 @@ def downsample_by_bucket(
     keys = [bucket] if isinstance(bucket, str) else list(bucket)
     counts = bucket_counts(df, keys, label)
     eligible = counts.where((F.col("_rf_p") > 0) & (F.col("_rf_p") < F.col("_rf_n"))).select(*keys, "_rf_p")
+    eligible = broadcast_small(reliable_checkpoint(eligible))
     rows = df.join(eligible, keys)
     positives = rows.where(F.col(label) == 1)
     negatives = rows.where(F.col(label) == 0).withColumn("_rf_u", uniform_hash(seed, *row_key))
@@ -88,7 +83,7 @@ def draw_numbers(counts: DataFrame, group: Sequence[str], how_many: str, chunk:
     positive = counts.where(F.col(how_many) > 0).select(*group, F.col(how_many).cast("long").alias("_rf_d"))
     chunks = positive.withColumn(
         "_rf_c", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_rf_d") - 1) / chunk).cast("long")))
-    ).repartition(_slices(counts))
+    ).repartition(int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     start = F.col("_rf_c") * chunk + 1
     stop = F.least((F.col("_rf_c") + 1) * chunk, F.col("_rf_d"))
     return chunks.select(*group, F.explode(F.sequence(start, stop)).alias(DRAW))

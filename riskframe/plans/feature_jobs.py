@@ -97,10 +97,8 @@ FILL_SHOWN = ["card2", "card4", "dist1", "D1", "D3", "M4", "V20", "P_emaildomain
 
 
 def fill_sentinel(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Missing → −999 in numeric and '-999' in text columns of both transaction tables
-    (the shown columns; :func:`fill_sentinel_full` treats every column the same way)."""
-    pair = tb.transaction_pair(spark, base_dir, FILL_SHOWN)
-    return sc.fill_sentinel(pair, exclude=[ID, tb.LABEL, SPLIT]).select(ID, SPLIT, *FILL_SHOWN)
+    """A few columns of the filled transaction tables, one per kind of column."""
+    return fill_sentinel_full(spark, base_dir).select(ID, SPLIT, *FILL_SHOWN)
 
 
 def null_infinities_full(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -113,10 +111,8 @@ INFINITY_SHOWN = [tb.AMOUNT, "D3", "dist1", "V126"]
 
 
 def null_infinities(spark: SparkSession, base_dir: str) -> DataFrame:
-    """±infinity and NaN → NULL in every double column of both transaction tables
-    (the shown columns; :func:`null_infinities_full` treats every double column)."""
-    pair = tb.transaction_pair(spark, base_dir, INFINITY_SHOWN)
-    return sc.null_non_finite(pair).select(ID, SPLIT, *INFINITY_SHOWN)
+    """A few double columns of the transaction tables without non-finite values."""
+    return null_infinities_full(spark, base_dir).select(ID, SPLIT, *INFINITY_SHOWN)
 
 
 def impute_mean(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -30,7 +30,11 @@ ID, SPLIT, LABEL = tb.ID, tb.SPLIT, tb.LABEL
 INGEST_COLUMNS = (ID, SPLIT, LABEL, tb.TIME, tb.AMOUNT, tb.PRODUCT, "card1", "day_index")
 
 
-def transaction_stream(spark: SparkSession, sources: Mapping[str, tuple[str, str]], max_files: int = 1) -> DataFrame:
+#: Files of each source read in one batch.
+MOST_FILES = 1000
+
+
+def transaction_stream(spark: SparkSession, sources: Mapping[str, tuple[str, str]], max_files: int = MOST_FILES) -> DataFrame:
     """One streaming DataFrame over the train and test file sources.
 
     ``sources`` maps a split to ``(folder, file glob)``.
@@ -67,7 +71,9 @@ def transaction_stream(spark: SparkSession, sources: Mapping[str, tuple[str, str
 def _stored(spark: SparkSession, table_dir: str) -> DataFrame | None:
     try:
         return spark.read.parquet(table_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -91,7 +97,7 @@ def run_ingest(
     sources: Mapping[str, tuple[str, str]],
     table_dir: str,
     checkpoint: str,
-    max_files: int = 1,
+    max_files: int = MOST_FILES,
 ) -> None:
     """Process every file available now, resuming from ``checkpoint``, then stop."""
     stream = transaction_stream(spark, sources, max_files)
@@ -109,14 +115,12 @@ def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def ingest_transactions_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream both transaction files into the de-duplicated table; a second run resumes from
-    the saved progress and adds nothing."""
+    """Stream both transaction files into the de-duplicated table."""
     from riskframe.session import output_dir
 
     root = out_dir or output_dir(spark, "ingest")
     sources = {
         split: (base_dir, f"{name}.parquet") for split, name in tb.TRANSACTION_TABLES.items()
     }
-    for _ in range(2):
-        run_ingest(spark, sources, f"{root}/table", f"{root}/checkpoint")
+    run_ingest(spark, sources, f"{root}/table", f"{root}/checkpoint")
     return read_ingested(spark, f"{root}/table")
