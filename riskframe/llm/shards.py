@@ -7,7 +7,7 @@ of a row.  The only tables brought together are one row per slice and one per sh
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +18,6 @@ from pyspark.sql import types as T
 
 from riskframe.session import reliable_checkpoint
 
-TEXT_BYTES = "octet_length({0})"
-
 
 def _running(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Adds the slice's number and, per row, the bytes and rows before it in the slice."""
@@ -35,8 +33,12 @@ def _running(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before, place = int(ends[-1]) if len(ends) else before, place + len(sizes)
 
 
-def assign_shards(docs: DataFrame, shards: int = 16, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """All rows and columns of ``docs`` with ``size``, ``shard`` and ``slot``.
+def assign_shards(
+    docs: DataFrame, shards: int = 16, columns: Sequence[str] | None = None, id_column: str = "doc_id", text_column: str = "text",
+) -> DataFrame:
+    """All rows of ``docs`` with ``columns`` (default: all), ``size``, ``shard`` and ``slot``.
+
+    Without the text among ``columns``, only a few bytes a row are moved.
 
     ``size`` is the text's UTF-8 bytes plus one (null: none plus one), ``shard`` runs from 0 in id
     order, and ``slot`` numbers the rows of a shard from 0 without gaps.  A row belongs to the shard
@@ -45,7 +47,7 @@ def assign_shards(docs: DataFrame, shards: int = 16, id_column: str = "doc_id",
     repeated rows each have a place.  Columns named ``size``, ``shard`` or ``slot`` are replaced.
     """
     size = F.coalesce(F.octet_length(text_column), F.lit(0)).cast("long") + 1
-    rest = [c for c in docs.columns if c not in ("size", "shard", "slot")]
+    rest = [c for c in columns or docs.columns if c not in ("size", "shard", "slot")]
     rows = docs.select(F.col(id_column).alias("id"), size.alias("size"), F.struct(*rest).alias("row"))
     width = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = rows.repartitionByRange(width, "id", F.xxhash64("row")).sortWithinPartitions("id")
@@ -80,7 +82,7 @@ def shard_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The shard and place of every document, with a checksum of its text."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
-    placed = assign_shards(docs.select("doc_id", "text", checksum.alias("text_crc32")))
+    placed = assign_shards(docs.select("doc_id", "text", checksum.alias("text_crc32")), columns=["doc_id", "text_crc32"])
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
