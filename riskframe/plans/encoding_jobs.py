@@ -6,11 +6,12 @@ pooled) and joined back by value; one row per distinct transaction comes out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.operators import aggregates as ag
 from riskframe.operators import encoders as en
+from riskframe.operators.lookups import attach
 from riskframe.sources import tables as tb
 
 ID, SPLIT, LABEL = tb.ID, tb.SPLIT, tb.LABEL
@@ -131,3 +132,35 @@ def target_encode_expanding(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fraud rate of earlier same-card1 rows in a seeded shuffle of train."""
     pair = tb.transaction_pair(spark, base_dir, [LABEL, "card1"])
     return en.target_encode_expanding(pair, "card1", LABEL).select(ID, SPLIT, "position", f"mean_{LABEL}_card1")
+
+
+HOLDER = ["card1", "card2", "card3", "card4"]
+HOUR, DAY, WEEK = 3600, 86400, 604800
+
+
+def card_velocity_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often and for how much a transaction's card holder paid in the hour, day and week before.
+
+    Time is cut into weeks, and every row also serves as past for the week after its own.  So a
+    window holds two weeks of one holder, not a busy holder's whole history; the last payment before
+    those comes from a table of weekly maxima.
+    """
+    pair = tb.transaction_pair(spark, base_dir, [*HOLDER, tb.TIME, tb.AMOUNT])
+    rows = pair.select(ID, SPLIT, *HOLDER, tb.AMOUNT, F.col(tb.TIME).alias("at"), F.floor(F.col(tb.TIME) / WEEK).alias("own"))
+    seen = rows.withColumn("week", F.explode(F.array("own", F.col("own") + 1)))
+    past = lambda seconds: Window.partitionBy(*HOLDER, "week").orderBy("at").rangeBetween(seconds, -1)
+    count = lambda seconds: F.count(F.lit(1)).over(past(-seconds))
+    amount = lambda seconds: F.coalesce(F.sum(tb.AMOUNT).over(past(-seconds)), F.lit(0.0))
+    recent = seen.select(
+        "*",
+        count(HOUR).alias("count_1h"), count(DAY).alias("count_1d"), count(WEEK).alias("count_7d"),
+        amount(DAY).alias("amount_1d"), amount(WEEK).alias("amount_7d"),
+        F.max("at").over(past(Window.unboundedPreceding)).alias("latest"),
+    ).where(F.col("week") == F.col("own"))
+    weeks = seen.groupBy(*HOLDER, "week").agg(F.max(F.when(F.col("own") == F.col("week"), F.col("at"))).alias("last"))
+    earlier = Window.partitionBy(*HOLDER).orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    weeks = weeks.select(*HOLDER, "week", F.max("last").over(earlier).alias("before"))
+    return attach(recent, weeks, [*HOLDER, "week"], null_safe=True).select(
+        ID, SPLIT, "count_1h", "count_1d", "count_7d", "amount_1d", "amount_7d",
+        (F.col("at") - F.coalesce("latest", "before")).alias("seconds_since_last"),
+    )

@@ -58,3 +58,18 @@ def load_transactions(spark: SparkSession, base_dir: str, table_dir: str | None
         "id_31",
         "DeviceInfo",
     )
+
+
+def null_sum_per_split_all_columns(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Missing values of every transaction and identity column per split.
+
+    Writes a joined table per split that carries each count as ``<column>_null_sum``.
+    """
+    target, found = out_dir or output_dir(spark, "null_sums"), []
+    for split, name in tb.TRANSACTION_TABLES.items():
+        joined = tb.load_clean(spark, base_dir, name).join(tb.load_clean(spark, base_dir, tb.IDENTITY_TABLES[split]), ID, "left")
+        counts = joined.agg(F.count(F.lit(1)).alias("rows"), *(F.count(c).alias(c) for c in joined.columns)).first().asDict()
+        missing = {c: counts["rows"] - counts[c] for c in joined.columns}
+        joined.withColumns({f"{c}_null_sum": F.lit(n).cast("long") for c, n in missing.items()}).write.parquet(f"{target}/{split}")
+        found += [(split, c, n, counts["rows"]) for c, n in missing.items()]
+    return spark.createDataFrame(found, "split string, feature string, null_sum long, row_count long")
