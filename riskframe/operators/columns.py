@@ -22,10 +22,6 @@ NUMERIC_IDS = tuple(f"id_{i:02d}" for i in range(0, 12))
 HIGH_SPREAD_V = tuple(f"V{i}" for i in (*range(96, 138), *range(279, 322)))
 
 
-def _day_delta(name: str) -> bool:
-    return name.startswith("D") and name[1:].isdigit()
-
-
 def select_by_prefix(df: DataFrame, prefixes: Sequence[str]) -> list[str]:
     """Columns starting with each prefix (case-sensitive), in prefix order, each once.
 
@@ -114,6 +110,11 @@ def melt(
     return out
 
 
+def stack_values(df: DataFrame, ids: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """``(ids…, place, value)``: a row per number column, ``place`` being its position in ``columns``."""
+    return df.select(*ids, F.posexplode(F.array(*[F.col(c).cast("double") for c in columns])).alias("place", "value"))
+
+
 def union_distinct(*frames: DataFrame) -> DataFrame:
     """Union by column name, then whole-row de-duplication (NULLs compare equal)."""
     out = frames[0]

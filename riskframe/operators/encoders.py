@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.scalars import standard_normal
-from riskframe.operators.columns import melt
-from riskframe.operators.lookups import attach
+from riskframe.operators.columns import melt, stack_values
+from riskframe.operators.lookups import attach, attach_counted
 from riskframe.operators.ranking import running_sum, with_group_position, with_position
+from riskframe.session import reliable_checkpoint
 
 SPLIT = "split"
 
@@ -318,3 +319,22 @@ def encode_categoricals_long(
     )
     keep = [f"{c}_fq_enc" for c in cols] + [f"{c}_code" for c in cols] + [f"{c}_target_var" for c in variance_for]
     return wide.select(id_col, *keep)
+
+
+def cross_frequencies(df: DataFrame, columns: Sequence[str], cross: str, alone: Sequence[str], ids: Sequence[str]) -> DataFrame:
+    """How many rows share a row's value of each column, together with its value of ``cross``.
+
+    Returns ``ids``, ``<c>_<cross>_fq_enc`` for all ``columns`` and ``<c>_fractional_fq_enc`` (whatever
+    ``cross`` is) for those in ``alone``.  ``df`` is read several times and must hold no NULL there.
+    """
+    long = stack_values(df, [*ids, cross], columns)
+    pairs = reliable_checkpoint(long.groupBy("place", "value", cross).agg(F.count(F.lit(1)).alias("both")))
+    table = reliable_checkpoint(pairs.join(pairs.groupBy("place", "value").agg(F.sum("both").alias("single")), ["place", "value"]))
+    found = attach_counted(long, table, ["place", "value", cross], "both", df.count())
+    # One entry per column and id.
+    wide = found.groupBy(*ids).agg(F.array_sort(F.collect_list(F.struct("place", "both", "single"))).alias("counts"))
+    return wide.select(
+        *ids,
+        *[F.col("counts")[i]["both"].alias(f"{c}_{cross}_fq_enc") for i, c in enumerate(columns)],
+        *[F.col("counts")[i]["single"].alias(f"{c}_fractional_fq_enc") for i, c in enumerate(columns) if c in alone],
+    )

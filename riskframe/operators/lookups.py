@@ -37,6 +37,23 @@ def broadcast_small(table: DataFrame, most_rows: int = 10_000) -> DataFrame:
     return F.broadcast(table) if table.limit(most_rows + 1).count() <= most_rows else table
 
 
+#: A key is common when it holds more than this share of the rows, so 1,000 keys at most are.
+COMMON_SHARE = 0.001
+
+
+def attach_counted(rows: DataFrame, table: DataFrame, keys: Sequence[str], count: str, total: int) -> DataFrame:
+    """Inner join with a saved table of one row per key, whose ``count`` tells how many rows have the key.
+
+    ``total`` is the number of rows, or rows per column where several columns were stacked.  Common keys are
+    few whatever the data's size: they are broadcast, and their rows stay where they are.  Only rows of
+    rare keys are shuffled, so that no task gets a hot key.  Keys must not be NULL.
+    """
+    common = F.col(count) > total * COMMON_SHARE
+    hot = F.broadcast(table.where(common))
+    rare = rows.join(F.broadcast(table.where(common).select(*keys)), list(keys), "left_anti")
+    return rows.join(hot, list(keys)).unionByName(rare.join(table.where(~common), list(keys)))
+
+
 def value_counts(df: DataFrame, keys: Sequence[str], name: str, skip_null: bool = True) -> DataFrame:
     """Rows per key value; NULL keys are dropped unless ``skip_null`` is False."""
     src = df

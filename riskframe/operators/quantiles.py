@@ -1,8 +1,8 @@
 """Exact quantiles without gathering a column into one task.
 
 ``percentile`` keeps every value of a group in one buffer, and
-``percentile_approx`` is not exact.  Here the values get a distributed rank,
-and only the few order statistics that a quantile needs are fetched.
+``percentile_approx`` is not exact.  Here running counts of the distinct values
+give the few order statistics that a quantile needs.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.operators.ranking import with_position
+from riskframe.operators.ranking import running_sum
+from riskframe.session import reliable_checkpoint
 
 
 def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -> list[float | None]:
@@ -21,15 +22,15 @@ def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -> list[
     values = df.select(F.col(column).cast("double").alias("_rf_v")).where(
         F.col("_rf_v").isNotNull() & ~F.isnan("_rf_v")
     )
-    ranked = with_position(values, ["_rf_v"], name="_rf_pos")
-    n = ranked.count()
-    if n == 0:
+    counts = values.groupBy("_rf_v").agg(F.count(F.lit(1)).alias("_rf_n"))
+    upto = reliable_checkpoint(running_sum(counts, [], ["_rf_v"], ["_rf_n"], prefix="upto"))
+    n = upto.agg(F.max("upto_rf_n")).first()[0]
+    if not n:
         return [None for _ in probs]
-    wanted = set()
-    for p in probs:
-        pos = p * (n - 1)
-        wanted.update({math.floor(pos), math.ceil(pos)})
-    picked = {r["_rf_pos"]: r["_rf_v"] for r in ranked.where(F.col("_rf_pos").isin(sorted(wanted))).collect()}
+    wanted = sorted({place for p in probs for place in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))})
+    # The first value that reaches beyond a 0-based place stands there.
+    found = upto.agg(*[F.min(F.when(F.col("upto_rf_n") > place, F.col("_rf_v"))) for place in wanted]).first()
+    picked = dict(zip(wanted, found))
     out = []
     for p in probs:
         pos = p * (n - 1)

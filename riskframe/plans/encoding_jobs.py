@@ -9,9 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskframe.functions.calendar import offset_to_timestamp
+from riskframe.functions.scalars import fill_sentinel, fractional_part
 from riskframe.operators import aggregates as ag
 from riskframe.operators import encoders as en
+from riskframe.operators.columns import HIGH_SPREAD_V
 from riskframe.operators.lookups import attach
+from riskframe.operators.ranking import with_position
+from riskframe.session import output_dir, reliable_checkpoint
 from riskframe.sources import tables as tb
 
 ID, SPLIT, LABEL = tb.ID, tb.SPLIT, tb.LABEL
@@ -164,3 +169,54 @@ def card_velocity_features(spark: SparkSession, base_dir: str) -> DataFrame:
         ID, SPLIT, "count_1h", "count_1d", "count_7d", "amount_1d", "amount_7d",
         (F.col("at") - F.coalesce("latest", "before")).alias("seconds_since_last"),
     )
+
+
+HOLDER = ["card1", "card2", "card3", "card4"]
+
+
+def cents_and_time_crosses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cents features: how common a card holder is, how its cents vary, and how fraud goes with cents
+    of a product or a day of month.  A holder is the four card columns; a missing one is a value too."""
+    pair = tb.transaction_pair(spark, base_dir, [LABEL, tb.TIME, tb.AMOUNT, tb.PRODUCT, *HOLDER])
+    rows = reliable_checkpoint(pair.select(
+        ID, SPLIT, LABEL, tb.PRODUCT, *HOLDER,
+        fractional_part(tb.AMOUNT).alias("cents"),
+        F.dayofmonth(offset_to_timestamp(tb.TIME)).alias("day"),
+    ))
+    in_train = F.col(SPLIT) == "train"
+    # Missing outside train, which the variance skips.
+    fraud = F.when(in_train, F.col(LABEL))
+    holders = rows.groupBy(*HOLDER).agg(F.count(F.lit(1)).alias("uid_fq_enc"), F.var_samp("cents").alias("uid_cents_var"))
+    lookups = [
+        (HOLDER, with_position(holders, HOLDER, name="uid_code")),
+        (["card1"], rows.groupBy("card1").agg(F.var_samp("cents").alias("card1_cents_var"))),
+        (["cents"], rows.groupBy("cents").agg(F.bool_or(in_train).alias("trained"), F.bool_or(~in_train).alias("tested"))),
+        ([tb.PRODUCT, "cents"], rows.groupBy(tb.PRODUCT, "cents").agg(F.var_samp(fraud).alias("product_cents_target_var"))),
+        (["day", "cents"], rows.groupBy("day", "cents").agg(
+            F.var_samp(fraud).alias("day_cents_target_var"), F.count(F.lit(1)).alias("day_cents_fq_enc"))),
+    ]
+    out = rows
+    for keys, lookup in lookups:
+        out = attach(out, lookup, keys, null_safe=True)
+    return out.select(
+        ID, SPLIT, "uid_fq_enc", "uid_code",
+        F.when(in_train, F.col("tested")).otherwise(F.col("trained")).cast("int").alias("cents_check"),
+        "card1_cents_var", "uid_cents_var", "product_cents_target_var", "day_cents_target_var", "day_cents_fq_enc",
+    )
+
+
+def product_value_crosses(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How often each V, C and D value occurs within its product, and each V value at all.
+
+    Missing values count as a value.  The table with all columns is written; a few of them are returned.
+    """
+    target = out_dir or output_dir(spark, "product_value_crosses")
+    known = tb.read_table(spark, base_dir, tb.TRANSACTION_TABLES["train"]).columns
+    spread = [c for c in HIGH_SPREAD_V if c in known]
+    columns = spread + tb.numbered("C", 1, 14) + tb.numbered("D", 1, 15)
+    pair = tb.transaction_pair(spark, base_dir, [tb.PRODUCT, *columns])
+    rows = reliable_checkpoint(fill_sentinel(pair, exclude=[ID, SPLIT]))
+    en.cross_frequencies(rows, columns, tb.PRODUCT, spread, [ID, SPLIT]).write.mode("errorifexists").parquet(target)
+    shown = ("V126", "V306", "C1", "C13", "D1", "D3")
+    crossed = [f"{c}_{tb.PRODUCT}_fq_enc" for c in shown]
+    return spark.read.parquet(target).select(ID, SPLIT, crossed[0], crossed[1], "V126_fractional_fq_enc", *crossed[2:])

@@ -14,7 +14,7 @@ from riskframe.functions import calendar as cal
 from riskframe.functions import scalars as sc
 from riskframe.functions import tokens as tk
 from riskframe.operators import aggregates as ag
-from riskframe.operators.columns import melt
+from riskframe.operators.columns import HIGH_SPREAD_V, melt
 from riskframe.operators.quantiles import exact_quantiles
 from riskframe.sources import tables as tb
 
@@ -48,7 +48,6 @@ def amount_cents(spark: SparkSession, base_dir: str) -> DataFrame:
     return pair.select(ID, SPLIT, sc.fractional_part(tb.AMOUNT).alias("TransactionAmt_fractional"))
 
 
-HIGH_SPREAD_V = tb.numbered("V", 96, 137) + tb.numbered("V", 279, 321)
 
 
 def shifted_log_v_full(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,13 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.calendar import offset_to_timestamp
-from riskframe.session import output_dir
+from riskframe.session import output_dir, reliable_checkpoint
 from riskframe.sources import tables as tb
+from riskframe.sources.csv_texts import parse_csv_texts
 
 log = logging.getLogger(__name__)
 ID, SPLIT, LABEL = tb.ID, tb.SPLIT, tb.LABEL
 
 
+def with_identity(txn: DataFrame, ident: DataFrame, split: str) -> DataFrame:
+    """Distinct transactions of one split with the attributes of their identity record, if any."""
+    matched = ident.join(txn.select(ID), ID, "left_semi").withColumn("has_identity", F.lit(True))
+    joined = txn.join(matched, ID, "left").withColumn(SPLIT, F.lit(split))
+    return joined.withColumn("has_identity", F.coalesce(F.col("has_identity"), F.lit(False)))
+
+
 def combined_transactions(spark: SparkSession, base_dir: str) -> tuple[DataFrame, int]:
     """Both transaction files with declared schemas, de-duplicated, NaN → NULL, each split
     left-joined to its own identity rows.  Also returns the number of identity rows dropped
@@ -24,10 +32,7 @@ def combined_transactions(spark: SparkSession, base_dir: str) -> tuple[DataFrame
         txn = tb.nan_to_null(tb.dedupe(tb.read_table(spark, base_dir, name, declared=True)))
         ident = tb.nan_to_null(tb.dedupe(tb.read_table(spark, base_dir, tb.IDENTITY_TABLES[split], declared=True)))
         orphans += ident.join(txn.select(ID), ID, "left_anti").count()
-        matched = ident.join(txn.select(ID), ID, "left_semi").withColumn("has_identity", F.lit(True))
-        joined = txn.join(matched, ID, "left").withColumn(SPLIT, F.lit(split))
-        joined = joined.withColumn("has_identity", F.coalesce(F.col("has_identity"), F.lit(False)))
-        parts.append(joined)
+        parts.append(with_identity(txn, ident, split))
     combined = parts[0].unionByName(parts[1], allowMissingColumns=True)
     return combined, orphans
 
@@ -60,6 +65,34 @@ def load_transactions(spark: SparkSession, base_dir: str, table_dir: str | None
     )
 
 
+def load_transactions_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The combined table out of whole CSV files, as they were sent.
+
+    Refused records go to ``quarantine`` with their file, line and reason; the accepted ones, each
+    transaction once, go to ``transactions`` with all source columns.  Returns a narrow view of the latter.
+    """
+    target = out_dir or output_dir(spark, "csv_transactions")
+    files = spark.read.parquet(tb.table_path(base_dir, "csv_files"))
+
+    def accepted(source: str) -> DataFrame:
+        texts = files.where(F.col("source") == source)
+        # Saved: both the quarantine and the accepted rows read it.
+        records = reliable_checkpoint(parse_csv_texts(texts, tb.SCHEMAS[source], ID))
+        refused = records.where("reason is not null").select("file_id", "record", "reason")
+        refused.write.mode("errorifexists").parquet(f"{target}/quarantine/source={source}")
+        return tb.dedupe(records.where("reason is null").drop("file_id", "record", "reason"))
+
+    parts = [
+        with_identity(accepted(name), accepted(tb.IDENTITY_TABLES[split]), split)
+        for split, name in tb.TRANSACTION_TABLES.items()
+    ]
+    write_combined(parts[0].unionByName(parts[1], allowMissingColumns=True), f"{target}/transactions")
+    return spark.read.parquet(f"{target}/transactions").select(
+        ID, SPLIT, LABEL, tb.TIME, tb.AMOUNT, tb.PRODUCT, "card1", "P_emaildomain", "D3", "V126",
+        "has_identity", "DeviceType", "id_31", "DeviceInfo",
+    )
+
+
 def null_sum_per_split_all_columns(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Missing values of every transaction and identity column per split.
 

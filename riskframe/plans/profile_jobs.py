@@ -11,7 +11,8 @@ from riskframe.operators import selection as se
 from riskframe.operators.columns import melt
 from riskframe.operators.ordering import ecdf_by_class as ecdf_table
 from riskframe.operators.ranking import running_sum
-from riskframe.session import reliable_checkpoint
+from riskframe.plans.features import CATEGORICAL
+from riskframe.session import output_dir, reliable_checkpoint
 from riskframe.sources import tables as tb
 
 ID, LABEL, SPLIT = tb.ID, tb.LABEL, tb.SPLIT
@@ -95,17 +96,6 @@ def degenerate_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     return se.degenerate_columns(train, test, cols, 0.90)
 
 
-# Columns the scripts treat as categorical, in the order they list them.
-CATEGORICAL = (
-    ["ProductCD"]
-    + tb.numbered("card", 1, 6)
-    + ["addr1", "addr2", "P_emaildomain", "R_emaildomain"]
-    + tb.numbered("M", 1, 9)
-    + [f"id_{i}" for i in range(12, 39)]
-    + ["DeviceType", "DeviceInfo"]
-)
-
-
 def rank_by_cardinality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Categorical columns of train plus identity, ranked by distinct non-NULL values."""
     txn_cols = tb.read_table(spark, base_dir, tb.TRANSACTION_TABLES["train"]).columns
@@ -193,6 +183,29 @@ def ks_drift(spark: SparkSession, base_dir: str, ln_p_limit: float = -745.0) ->
     return ks.select("feature", "ks_d", "ln_p", (F.col("ln_p") < ln_p_limit).alias("flagged"))
 
 
+def drop_flagged_columns(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes both transaction tables without the columns that a screen flags, and tells which and why.
+
+    The screens are :func:`degenerate_columns`, :func:`correlation_group_prune` and :func:`ks_drift`.
+    The id and the label always stay.
+    """
+    target = out_dir or output_dir(spark, "screened")
+    reports = {"degenerate": degenerate_columns, "correlated": correlation_group_prune, "drifted": ks_drift}
+    # Column names only: bounded by the tables' width.
+    flagged = {why: {r["feature"] for r in job(spark, base_dir).where("flagged").collect()} for why, job in reports.items()}
+    dropped = set().union(*flagged.values()) - {ID, LABEL}
+    rows = []
+    for split, name in tb.TRANSACTION_TABLES.items():
+        source = tb.dedupe(tb.read_table(spark, base_dir, name))
+        source.drop(*dropped).write.mode("errorifexists").parquet(f"{target}/{name}")
+        stored = tb.nan_to_null(spark.read.parquet(f"{target}/{name}"))
+        present = stored.agg(*[F.count(c).alias(c) for c in stored.columns]).first().asDict()
+        rows += [(split, c, *(c in names for names in flagged.values()), c in dropped, present.get(c)) for c in source.columns]
+    return spark.createDataFrame(
+        rows, "split string, feature string, degenerate boolean, correlated boolean, drifted boolean, dropped boolean, non_null long"
+    )
+
+
 def drift_report(spark: SparkSession, base_dir: str, ln_p_limit: float = -745.0) -> DataFrame:
     """KS-flagged V columns with their per-class empirical distributions on train."""
     train_cols = tb.read_table(spark, base_dir, tb.TRANSACTION_TABLES["train"]).columns
