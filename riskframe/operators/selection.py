@@ -12,11 +12,10 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.operators.columns import melt, stack_values
+from riskframe.operators.columns import UNPIVOT_WIDTH, melt, stack_values
 from riskframe.operators.lookups import attach_counted
 from riskframe.operators.ranking import running_sum, with_position
 from riskframe.session import reliable_checkpoint
@@ -205,70 +204,51 @@ def rank_by_cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 # Correlations
 
 
-def _moments_of_task(columns: Sequence[str], centre: np.ndarray):
-    """For ``mapInPandas``: the sums that Pearson's r needs, per ordered column pair, over a task's rows.
-
-    Rows count where both columns are present.  ``x`` is the first column of a pair.
-    """
-    d = len(columns)
-
-    def run(batches):
-        sums = np.zeros((4, d, d))
-        low, high = np.full((d, d), np.inf), np.full((d, d), -np.inf)
-        for batch in batches:
-            x = batch[list(columns)].to_numpy(dtype=float) - centre
-            present = ~np.isnan(x)
-            filled, mask = np.where(present, x, 0.0), present.astype(float)
-            sums += np.stack([mask.T @ mask, filled.T @ mask, (filled**2).T @ mask, filled.T @ filled])
-            for j in range(d):
-                both = present & present[:, [j]]
-                low[:, j] = np.minimum(low[:, j], np.where(both, x, np.inf).min(axis=0, initial=np.inf))
-                high[:, j] = np.maximum(high[:, j], np.where(both, x, -np.inf).max(axis=0, initial=-np.inf))
-        ia, ib = np.indices((d, d)).reshape(2, -1)
-        n, x, xx, xy = sums.reshape(4, -1)
-        yield pd.DataFrame({
-            "ia": ia, "ib": ib, "n": n, "x": x, "xx": xx, "xy": xy, "low": low.ravel(), "high": high.ravel(),
-        })
-
-    return run
-
-
 def pair_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per unordered column pair (in column order): rows where both are present and Pearson r.
 
-    Each task multiplies its rows into one small matrix, and only these are shuffled.  Columns are shifted
-    by their means first, which keeps the sums exact enough.  r is NULL with fewer than two rows or a
-    constant side.
+    Each row is expanded into its pairs and partially aggregated before the
+    shuffle; ``regr_*`` skip rows where either side is NULL (pairwise deletion).
+    r is NULL with fewer than two rows or a constant side.
     """
     cols = list(columns)
-    # Saved: read for the means and for the products.
-    values = reliable_checkpoint(df.select(*[F.nanvl(F.col(c).cast("double"), F.lit(None)).alias(c) for c in cols]))
-    means = values.agg(*[F.avg(c).alias(c) for c in cols]).first()
-    centre = np.array([means[c] or 0.0 for c in cols])
-    partial = values.mapInPandas(
-        _moments_of_task(cols, centre),
-        "ia int, ib int, n double, x double, xx double, xy double, low double, high double",
-    )
-    total = partial.groupBy("ia", "ib").agg(
-        *[F.sum(c).alias(c) for c in ("n", "x", "xx", "xy")], (F.min("low") < F.max("high")).alias("varies")
+    pairs = [
+        F.struct(
+            F.lit(i).alias("ia"),
+            F.lit(j).alias("ib"),
+            F.col(cols[i]).cast("double").alias("x"),
+            F.col(cols[j]).cast("double").alias("y"),
+        )
+        for i in range(len(cols))
+        for j in range(i + 1, len(cols))
+    ]
+    # Pairs in groups, as in ``melt``, so each expansion compiles to native code.
+    width = UNPIVOT_WIDTH
+    parts = [df.select(F.inline(F.array(*pairs[k : k + width]))) for k in range(0, len(pairs), width)]
+    long = parts[0]
+    for p in parts[1:]:
+        long = long.unionByName(p)
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
+    stats = long.groupBy("ia", "ib").agg(
+        F.regr_count("y", "x").alias("n"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+        F.regr_sxy("y", "x").alias("sxy"),
+        # Exact constancy test: the moment sums can leave rounding noise.
+        (F.min(F.when(both, F.col("x"))) < F.max(F.when(both, F.col("x")))).alias("vx"),
+        (F.min(F.when(both, F.col("y"))) < F.max(F.when(both, F.col("y")))).alias("vy"),
     )
-    # The pair (b, a) holds b's own sums over the same rows.
-    other = total.select(
-        F.col("ib").alias("ia"), F.col("ia").alias("ib"), F.col("x").alias("y"), F.col("xx").alias("yy"), F.col("varies").alias("y_varies")
+    r = F.when(
+        (F.col("n") >= 2) & F.col("vx") & F.col("vy") & (F.col("sxx") > 0) & (F.col("syy") > 0),
+        F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")),
     )
-    pairs = total.where("ia < ib").join(other, ["ia", "ib"])
-    n = F.col("n")
-    sxx = F.col("xx") - F.try_divide(F.col("x") * F.col("x"), n)
-    syy = F.col("yy") - F.try_divide(F.col("y") * F.col("y"), n)
-    sxy = F.col("xy") - F.try_divide(F.col("x") * F.col("y"), n)
-    r = F.when((n >= 2) & F.col("varies") & F.col("y_varies") & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
     names = F.array(*[F.lit(c) for c in cols])
-    return pairs.select(
+    return stats.select(
         F.element_at(names, F.col("ia") + 1).alias("feature_a"),
         F.element_at(names, F.col("ib") + 1).alias("feature_b"),
         "ia",
         "ib",
-        n.cast("long").alias("n"),
+        F.col("n").cast("long").alias("n"),
         # Clamp rounding overshoot; NULL stays NULL.
         F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r).alias("r"),
     )
