@@ -1,7 +1,8 @@
 """Toxic passages by maximum-scoring segments.
 
-Every word stem has a score: the log-odds of meeting it in toxic rather than clean labelled texts,
-smoothed by a Dirichlet prior from the whole corpus.  Stems without significant odds cost a little.
+Every word has a score: the log-odds of meeting it in toxic rather than clean labelled texts,
+smoothed by a Dirichlet prior from the whole corpus.  Script without spaces counts by overlapping
+character pairs, each taken as a word.  Words without significant odds cost a little.
 A linear scan finds all segments of a text whose sum cannot be raised by growing or shrinking them.
 Chance alone produces high sums in long texts; extreme-value statistics tell how many segments
 as high a clean text of that length would hold, and that number decides.
@@ -19,39 +20,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.quality import held_out
-from riskframe.llm.word_arrays import ALPHANUMERIC, Words, split_words, text_blocks
+from riskframe.llm.word_arrays import ALPHANUMERIC, Words, cut_unspaced, split_words, text_blocks
 
-#: Words count by their first bytes, so endings don't part them; stems are hashed into a table of this size.
-STEM_BYTES, STEMS = 5, 1 << 18
-#: Prior texts of each stem: as many for every stem, and a part dealt by how common it is in the corpus.
+#: Whole words are hashed into a table of this size.
+TERMS = 1 << 20
+#: Prior texts of each term: as many for every term, and a part dealt by how common it is in the corpus.
 FLAT_PRIOR, CORPUS_PRIOR = 1.0, 100.0
-#: Likelihood ratio (twice the logarithm) against even odds that a stem needs, and the cost of any other word.
+#: Likelihood ratio (twice the logarithm) against even odds that a term needs, and the cost of any other word.
 SIGNIFICANT, COST = 12.0, 0.5
 #: About this many labelled rows are used to learn the odds and to calibrate the scores.
 FIT_ROWS = 50_000
 
 
-def _stems(words: Words) -> np.ndarray:
-    short = Words(words.data, words.starts, np.minimum(words.ends, words.starts + STEM_BYTES), words.firsts)
-    return (short.hashes() % np.uint64(STEMS)).astype(np.int64)
+def _split(texts: pa.Array) -> Words:
+    return cut_unspaced(split_words(texts, ALPHANUMERIC, lower=True), pairs=True)
+
+
+def _terms(words: Words) -> np.ndarray:
+    return (words.hashes() % np.uint64(TERMS)).astype(np.int64)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts per stem: all, labelled clean and labelled toxic, once for the whole partition."""
-    totals = np.zeros((3, STEMS), dtype=np.int64)
+    """Texts per term: all, labelled clean and labelled toxic, once for the whole partition."""
+    totals = np.zeros((3, TERMS), dtype=np.int64)
     for block in text_blocks(batches, "text"):
-        words = split_words(block.column("text"), ALPHANUMERIC, lower=True)
-        once = np.unique(words.text_of() * STEMS + _stems(words))
-        stems, labels = once % STEMS, block.column("label").fill_null(-1).to_numpy()[once // STEMS]
-        for row, chosen in enumerate((stems, stems[labels == 0], stems[labels == 1])):
-            totals[row] += np.bincount(chosen, minlength=STEMS)
+        words = _split(block.column("text"))
+        once = np.unique(words.text_of() * TERMS + _terms(words))
+        terms, labels = once % TERMS, block.column("label").fill_null(-1).to_numpy()[once // TERMS]
+        for row, chosen in enumerate((terms, terms[labels == 0], terms[labels == 1])):
+            totals[row] += np.bincount(chosen, minlength=TERMS)
     found = np.flatnonzero(totals[0])
-    yield pa.RecordBatch.from_arrays([pa.array(found), *(pa.array(t[found]) for t in totals)], ["stem", "texts", "clean", "toxic"])
+    yield pa.RecordBatch.from_arrays([pa.array(found), *(pa.array(t[found]) for t in totals)], ["term", "texts", "clean", "toxic"])
 
 
 @dataclass
 class ToxicityModel:
-    """``scores`` per stem; ``decay`` and ``rate`` of high sums in clean text; ``slope`` and ``lift`` of the calibration.
+    """``scores`` per term; ``decay`` and ``rate`` of high sums in clean text; ``slope`` and ``lift`` of the calibration.
 
     ``silent`` is the score of texts without any toxic word.
     """
@@ -72,10 +76,10 @@ class ToxicityModel:
         return np.where(best > 0, curve, self.silent)
 
 
-def stem_scores(texts: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
-    """Log-odds with an informative prior, and the decay of chance sums under the clean mix of stems.
+def term_scores(texts: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
+    """Log-odds with an informative prior, and the decay of chance sums under the clean mix of terms.
 
-    The prior holds the usual share of toxic texts, so a stem seen once or twice stays near even odds.
+    The prior holds the usual share of toxic texts, so a term seen once or twice stays near even odds.
     """
     seen = toxic + clean
     usual = min(max(toxic.sum() / max(1, seen.sum()), 1e-6), 1 - 1e-6)
@@ -116,8 +120,8 @@ def best_segments(places: np.ndarray, gains: np.ndarray, before: np.ndarray) ->
 
 def _scan(batches: Iterator[pa.RecordBatch], model: ToxicityModel, expected: float) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, "text"):
-        words = split_words(block.column("text"), ALPHANUMERIC, lower=True)
-        gains = model.scores[_stems(words)].astype(np.float64)
+        words = _split(block.column("text"))
+        gains = model.scores[_terms(words)].astype(np.float64)
         positive = np.flatnonzero(gains > 0)
         before = np.cumsum(gains)[positive] - gains[positive]
         cuts = np.searchsorted(positive, words.firsts)
@@ -152,7 +156,7 @@ def find_toxic_passages(docs: DataFrame, model: ToxicityModel, expected: float =
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> ToxicityModel:
-    """Learns stem scores from ``labels`` (``doc_id``, ``label`` 0 or 1) and the stems of the whole corpus.
+    """Learns term scores from ``labels`` (``doc_id``, ``label`` 0 or 1) and the terms of the whole corpus.
 
     About ``rows`` labelled documents take part, chosen by a hash of the id, so their labels can go
     to every task.  Of labelled documents with the same text, one counts towards the odds.  Without labels of
@@ -166,13 +170,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> To
     single = hashed.groupBy("text_hash", "label").agg(F.min("doc_id").alias("doc_id")).drop("text_hash")
     counted = (
         docs.join(F.broadcast(single), "doc_id", "left").select("text", "label")
-        .mapInArrow(_count, "stem long, texts long, clean long, toxic long")
-        .groupBy("stem").agg(*(F.sum(c).alias(c) for c in ("texts", "clean", "toxic"))).toArrow()
+        .mapInArrow(_count, "term long, texts long, clean long, toxic long")
+        .groupBy("term").agg(*(F.sum(c).alias(c) for c in ("texts", "clean", "toxic"))).toArrow()
     )
-    tables = np.zeros((3, STEMS))
+    tables = np.zeros((3, TERMS))
     for row, name in enumerate(("texts", "clean", "toxic")):
-        tables[row, counted.column("stem").to_numpy()] = counted.column(name).to_numpy()
-    model = stem_scores(*tables)
+        tables[row, counted.column("term").to_numpy()] = counted.column(name).to_numpy()
+    model = term_scores(*tables)
     sample = find_toxic_passages(docs.join(F.broadcast(chosen), "doc_id", "left_semi"), model)
     seen = sample.join(F.broadcast(chosen), "doc_id").select("label", "best", "n_words").toPandas()
     return _calibrated(model, seen["best"].to_numpy(), seen["n_words"].to_numpy(), seen["label"].to_numpy())

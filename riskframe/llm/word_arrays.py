@@ -108,6 +108,53 @@ def split_words(texts: pa.Array, word_bytes: bytes = UNSPACED, lower: bool = Fal
     return Words(data, starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, offsets))
 
 
+def _unspaced(code: np.ndarray) -> np.ndarray:
+    """Characters of scripts written without spaces: Thai to Tibetan, Burmese, Khmer, kana and ideographs."""
+    ranges = ((0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3005, 0x3007), (0x3040, 0x30FF), (0x31F0, 0x31FF),
+              (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF))
+    return np.logical_or.reduce([(code >= low) & (code <= high) for low, high in ranges])
+
+
+def _wide_marks(code: np.ndarray) -> np.ndarray:
+    """Punctuation of those scripts."""
+    ranges = ((0x3000, 0x3004), (0x3008, 0x303F), (0xFF01, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65))
+    return np.logical_or.reduce([(code >= low) & (code <= high) for low, high in ranges]) | (code == 0x30FB)
+
+
+def cut_unspaced(words: Words, pairs: bool = False) -> Words:
+    """Cuts script without spaces into its characters, or into overlapping ``pairs`` of them.
+
+    A character without a neighbour stays alone.  Punctuation of such script separates; other words stay whole.
+    """
+    at = np.flatnonzero(words.data >= 0xE0)
+    if not len(at) or not len(words.starts):
+        return words
+    bytes_ = [words.data[np.minimum(at + k, len(words.data) - 1)].astype(np.int64) & 63 for k in range(4)]
+    width = np.where(words.data[at] >= 0xF0, 4, 3)
+    code = ((bytes_[0] & 15) << 12) | (bytes_[1] << 6) | bytes_[2]
+    code = np.where(width == 4, ((bytes_[0] & 7) << 18) | (bytes_[1] << 12) | (bytes_[2] << 6) | bytes_[3], code)
+    word = np.searchsorted(words.starts, at, side="right") - 1
+    mark = _wide_marks(code)
+    cuts = (mark | _unspaced(code)) & (at + width <= words.ends[word])
+    low, high, word, letter = at[cuts], (at + width)[cuts], word[cuts], ~mark[cuts]
+    if not len(low):
+        return words
+    first = np.diff(word, prepend=-1) > 0
+    last = np.append(first[1:], True)
+    before = np.where(first, words.starts[word], np.append(0, high[:-1]))
+    whole = np.ones(len(words.starts), dtype=bool)
+    whole[word] = False
+    joined = np.append(letter[:-1] & letter[1:] & (high[:-1] == low[1:]) & ~first[1:], False)
+    ends = np.where(joined, np.append(high[1:], 0), high) if pairs else high
+    alone = letter & (joined | ~np.append(False, joined[:-1])) if pairs else letter
+    starts = np.concatenate([words.starts[whole], before, high[last], low[alone]])
+    ends = np.concatenate([words.ends[whole], low, words.ends[word[last]], ends[alone]])
+    owner = np.concatenate([np.flatnonzero(whole), word, word[last], word[alone]])
+    order = np.argsort(starts, kind="stable")
+    order = order[ends[order] > starts[order]]
+    return Words(words.data, starts[order], ends[order], np.searchsorted(owner[order], words.firsts))
+
+
 def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """A hash for each run of ``size`` words, by its first word; runs may cross texts."""
     if len(words) < size:

@@ -3,9 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from riskframe.llm import quality, token_counts, toxicity, vector_search
+from riskframe.llm.word_arrays import ALPHANUMERIC, cut_unspaced, split_words
 
 
 def test_top_matches(spark, monkeypatch):
@@ -64,6 +66,30 @@ def test_toxicity_finds_passages(spark):
     assert rows[400].passages == [] and rows[400].score < 0.5 and rows[401].n_words == 0
 
 
+def test_toxicity_reads_whole_words_and_unspaced_script(spark):
+    """Made-up texts: clean and toxic ones differ only in a word's ending, or far inside unspaced script."""
+    r = random.Random(8)
+    signs = lambda n: "".join(r.choice("天地人山水火木金土日月星") for _ in range(n))
+    spaced = lambda k: " ".join([r.choice(["sun", "moon", "tree"]) for _ in range(20)] + ["worthless" if k % 4 == 0 else "worth"])
+    unspaced = lambda k: signs(20) + ("坏蛋" if k % 4 == 0 else "好友") + "。" + signs(9)
+    for text in (spaced, unspaced):
+        docs = spark.createDataFrame([(k, text(k)) for k in range(400)], "doc_id long, text string")
+        labels = docs.where("doc_id % 2 = 0").select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("label"))
+        rows = toxicity.find_toxic_passages(docs, toxicity.fit_toxicity(docs, labels)).collect()
+        assert all((row.score > 0.5) == (row.doc_id % 4 == 0) for row in rows)
+
+
+def test_unspaced_script_is_cut():
+    texts = pa.array(["ab天地人c 山", None, "水。火", "é naïve", "x𠀀𠀁", "–"])
+    for pairs, expected in (
+        (False, [["ab", "天", "地", "人", "c", "山"], [], ["水", "火"], ["é", "naïve"], ["x", "𠀀", "𠀁"], ["–"]]),
+        (True, [["ab", "天地", "地人", "c", "山"], [], ["水", "火"], ["é", "naïve"], ["x", "𠀀𠀁"], ["–"]]),
+    ):
+        words = cut_unspaced(split_words(texts, ALPHANUMERIC), pairs)
+        found = [words.data[a:b].tobytes().decode() for a, b in zip(words.starts, words.ends)]
+        assert [found[a:b] for a, b in zip(words.firsts, words.firsts[1:])] == expected
+
+
 def test_segments_are_maximal():
     """Every segment found must be the best of the words between its neighbours, by brute force."""
     r = random.Random(4)
