@@ -121,6 +121,32 @@ def test_licenses(spark):
     assert len(licenses.build_rules()) > 200
 
 
+def test_license_texts_without_a_name():
+    rules = licenses.build_rules()
+    labels = lambda text: {d["label"] for d in licenses.detect(re.findall("[a-z0-9]+", text.lower()), rules)}
+    forms = """Copyright (c) 2001 A. Writer. All rights reserved. Redistribution and use in source and binary forms, with or without
+        modification, are permitted provided that the following conditions are met: 1. Redistributions of source code must retain the
+        above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce
+        the above copyright notice in the documentation and/or other materials provided with the distribution. """
+    advert = "3. All advertising materials mentioning features or use of this software must display this acknowledgement. "
+    names = "Neither the name of the author nor the names of contributors may be used to endorse or promote products derived from this software. "
+    end = "THIS SOFTWARE IS PROVIDED BY THE AUTHOR AS IS."
+    gnu = "you can redistribute it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License"
+    for text, label in [
+        (forms[:140], "bsd"), (forms + end, "bsd-2-clause"), (forms + names + end, "bsd-3-clause"), (forms + advert + names + end, "bsd-4-clause"),
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", "mit"),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided", "isc"),
+        ("you may not use this file except in compliance with the License.", "apache-2"),
+        (gnu.format("General Public License", 2), "gpl-2"), (gnu.format("Lesser General Public License", "2.1"), "lgpl-2"),
+        (gnu.format("Affero General Public License", 3), "agpl-3"),
+        ("This is free and unencumbered software released into the public domain.", "unlicense"),
+        ("Altered source versions must be plainly marked as such", "zlib"),
+        ("Expat license", "mit"), ("Internet Systems Consortium license", "isc"), ("conditions of the GPL", "gpl"), ("released under GPL2", "gpl-2"),
+        ("All rights reserved.", "proprietary"),
+    ]:
+        assert labels(text) == {label}, text
+
+
 def test_benchmark_leaks(spark, docs):
     r = random.Random(2)
     items = [(k, " ".join("".join(r.choice("klmnop") for _ in range(4)) for _ in range(20 + k))) for k in range(9)]
