@@ -11,23 +11,26 @@ skip nearly all work without missing a match, in the manner of block-max WAND:
 
 What is left is scored exactly, and a match must then repeat word runs of both the item's question and its
 answer.
+
+Items too short for that are searched as exact word sequences.  Of script without spaces, every character is a word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.word_arrays import ALPHANUMERIC, gram_hashes, split_words, text_blocks
+from riskframe.llm.word_arrays import ALPHANUMERIC, Words, cut_unspaced, gram_hashes, split_words, text_blocks
 
 #: Share of an item's own score that a passage must reach, and of its word runs that must be repeated.
 SCORE_SHARE, OVERLAP = 0.6, 0.5
-#: Words of a run, and the fewest words of an item: shorter ones occur by chance.
+#: Words of a run, and the fewest words of an item that is searched by score: shorter ones must occur word for word.
 RUN, SHORTEST = 3, 8
 #: Items of a block, and of an index; a larger benchmark is searched index by index.
 BLOCK, INDEX_ITEMS = 64, 8192
@@ -49,9 +52,53 @@ class Index:
     longest: int
 
 
+@dataclass
+class Phrases:
+    """Items of one length: the hashes of their word sequences in order, their ids, and their first words."""
+
+    size: int
+    hashes: np.ndarray
+    ids: np.ndarray
+    openings: np.ndarray  # whether some item's first word has this filter value
+
+    def find(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of a text and the id of an item for every place where the item stands."""
+        at = np.flatnonzero(self.openings[hashes & _FILTER])
+        after = np.searchsorted(words.firsts, at, side="right")
+        inside = at + self.size <= words.firsts[after]
+        at, texts = at[inside], after[inside] - 1
+        if not len(at):
+            return texts, self.ids[:0]
+        found = gram_hashes(hashes[at[:, None] + np.arange(self.size)].ravel(), self.size)[:: self.size]
+        low, high = (np.searchsorted(self.hashes, found, side=s) for s in ("left", "right"))
+        counts = high - low
+        hits = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        return np.repeat(texts, counts), self.ids[hits]
+
+
+def _split(texts: pa.Array) -> Words:
+    return cut_unspaced(split_words(texts, ALPHANUMERIC, lower=True))
+
+
+def build_phrases(ids: Sequence[int], texts: Sequence[str | None]) -> list[Phrases]:
+    """The items of fewer than ``SHORTEST`` words, by length."""
+    words = _split(pa.array(texts, pa.string()))
+    hashes, counts, out = words.hashes(), words.counts(), []
+    for size in range(1, SHORTEST):
+        chosen = np.flatnonzero(counts == size)
+        if len(chosen):
+            firsts = words.firsts[chosen]
+            own = gram_hashes(hashes[firsts[:, None] + np.arange(size)].ravel(), size)[::size]
+            openings = np.zeros(int(_FILTER) + 1, dtype=bool)
+            openings[hashes[firsts] & _FILTER] = True
+            order = np.argsort(own)
+            out.append(Phrases(size, own[order], np.asarray(ids, dtype=np.int64)[chosen][order], openings))
+    return out
+
+
 def build_index(ids: Sequence[int], texts: Sequence[str | None]) -> Index | None:
     """Indexes items by their words; the last third of an item's words counts as its answer."""
-    split = split_words(pa.array(texts, pa.string()), ALPHANUMERIC, lower=True)
+    split = _split(pa.array(texts, pa.string()))
     hashes = split.hashes()
     items = [(i, hashes[a:b]) for i, a, b in zip(ids, split.firsts, split.firsts[1:]) if b - a >= SHORTEST]
     if not items:
@@ -118,26 +165,32 @@ def search(index: Index, hashes: np.ndarray, at: np.ndarray, numbers: np.ndarray
     return found
 
 
-def _scan(batches: Iterator[pa.RecordBatch], index: Index) -> Iterator[pa.RecordBatch]:
-    known = np.zeros(int(_FILTER) + 1, dtype=bool)
-    known[index.words & _FILTER] = True
-    pivot = np.zeros(len(index.words), dtype=bool)
-    pivot[index.pivots[0]] = True
-    for block in text_blocks(batches, "text"):
-        words = split_words(block.column("text"), ALPHANUMERIC, lower=True)
-        hashes = words.hashes()
+def _scan(batches: Iterator[pa.RecordBatch], index: Index | None, phrases: list[Phrases]) -> Iterator[pa.RecordBatch]:
+    if index is not None:
+        known = np.zeros(int(_FILTER) + 1, dtype=bool)
+        known[index.words & _FILTER] = True
+        pivot = np.zeros(len(index.words), dtype=bool)
+        pivot[index.pivots[0]] = True
+
+    def scored(words: Words, hashes: np.ndarray) -> Iterator[tuple]:
         at = np.flatnonzero(known[hashes & _FILTER])
         numbers = np.minimum(np.searchsorted(index.words, hashes[at]), len(index.words) - 1)
         same = index.words[numbers] == hashes[at]
         at, numbers = at[same], numbers[same]
         cuts = np.searchsorted(at, words.firsts)
         telling = np.concatenate([[0], np.cumsum(pivot[numbers])])[cuts]
-        rows = []
         for text in np.flatnonzero(np.diff(telling)).tolist():
             i, j = cuts[text], cuts[text + 1]
             a, b = words.firsts[text], words.firsts[text + 1]
             for item, values in search(index, hashes[a:b], at[i:j] - a, numbers[i:j]).items():
-                rows.append((text, index.ids[item], *values))
+                yield text, index.ids[item], *values
+
+    for block in text_blocks(batches, "text"):
+        words = _split(block.column("text"))
+        hashes = words.hashes()
+        rows = [] if index is None else list(scored(words, hashes))
+        for phrase in phrases:
+            rows += [(text, item, None, 1.0, 1.0) for text, item in sorted(set(zip(*(x.tolist() for x in phrase.find(words, hashes)))))]
         texts, ids, *values = zip(*rows) if rows else ([],) * 5
         yield pa.RecordBatch.from_arrays(
             [block.column("doc_id").take(pa.array(texts, pa.int64())), pa.array(ids, pa.int64()), *(pa.array(v, pa.float64()) for v in values)],
@@ -150,8 +203,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Columns: ``doc_id``, ``item_id``, the BM25 ``score`` of the best passage, and the shares of the
     question's and answer's word runs found in it.  Words are compared without punctuation and with A–Z
-    lower-cased.  Null and empty texts match nothing; items that are null or shorter than
-    ``SHORTEST`` words are not searched for.  An index holds at most ``INDEX_ITEMS`` items and goes to every
+    lower-cased.  Items shorter than ``SHORTEST`` words, single words too, match where they stand word for word, and
+    have no score.  Null and empty texts and items match nothing.  An index holds at most ``INDEX_ITEMS`` items and goes to every
     task; a larger benchmark takes several passes over the documents.
     """
     items = benchmark.where("item_id IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "text")
@@ -160,14 +213,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = docs.sparkSession.createDataFrame([], schema)
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).orderBy("item_id").toArrow()
-        index = build_index(rows.column("item_id").to_pylist(), rows.column("text").to_pylist())
-        if index is None:
+        columns = rows.column("item_id").to_pylist(), rows.column("text").to_pylist()
+        index, phrases = build_index(*columns), build_phrases(*columns)
+        if index is None and not phrases:
             continue
-
-        def scan(batches: Iterator[pa.RecordBatch], index: Index = index) -> Iterator[pa.RecordBatch]:
-            return _scan(batches, index)
-
-        matches = docs.select("doc_id", "text").mapInArrow(scan, schema)
+        matches = docs.select("doc_id", "text").mapInArrow(partial(_scan, index=index, phrases=phrases), schema)
         found = matches if parts == 1 else found.union(matches)
     return found
 

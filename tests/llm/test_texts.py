@@ -157,6 +157,14 @@ def test_benchmark_leaks(spark, docs):
     assert find_leaks(texts, benchmark.limit(0)).count() == 0
 
 
+def test_short_and_unspaced_benchmark_items(spark):
+    items = [(1, "Capital of Peru? Lima"), (2, "水の沸点は何度ですか。百度です"), (3, "two words"), (4, "capital of peru lima"), (5, "山"), (6, "?!")]
+    docs = [(1, "The capital of Peru: Lima."), (2, "capital of Peru"), (3, "問題。水の沸点は何度ですか。百度です。次"), (4, "ends with two"),
+            (5, "words two, words; two words"), (6, None), (7, "火山")]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((m.doc_id, m.item_id) for m in found.collect()) == [(1, 1), (1, 4), (3, 2), (5, 3), (7, 5)]
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("doc_id < 0")
     assert near_copies.near_copies(none).count() == 0
