@@ -111,6 +111,18 @@ def amount_features(
     return out.withColumn(amount, F.log1p(F.col(amount)))
 
 
+def null_rare(df: DataFrame, column: str, min_entries: int = 10) -> DataFrame:
+    """Values of ``column`` seen at most ``min_entries`` times in train become NULL in both splits."""
+    counts = (
+        df.where((F.col(SPLIT) == "train") & F.col(column).isNotNull())
+        .groupBy(column)
+        .agg(F.count(F.lit(1)).alias("_rf_n"))
+        .where(F.col("_rf_n") > min_entries)
+        .select(column, F.lit(True).alias("_rf_keep"))
+    )
+    return df.join(counts, column, "left").withColumn(column, F.when(F.col("_rf_keep"), F.col(column))).drop("_rf_keep")
+
+
 def geo_match_ratio(df: DataFrame) -> DataFrame:
     """``bank_type`` = rows sharing (card3, card5); ``address_match`` = rows sharing
     (card3, card5, addr2) ÷ bank_type.  NULL when a key part is missing."""

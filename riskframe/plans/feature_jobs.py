@@ -159,15 +159,7 @@ def null_iqr_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
 def null_rare_card_values(spark: SparkSession, base_dir: str, min_entries: int = 10) -> DataFrame:
     """card1 values seen at most ``min_entries`` times in train become NULL in both tables."""
     pair = tb.transaction_pair(spark, base_dir, ["card1"])
-    counts = (
-        pair.where((F.col(SPLIT) == "train") & F.col("card1").isNotNull())
-        .groupBy("card1")
-        .agg(F.count(F.lit(1)).alias("_rf_n"))
-        .where(F.col("_rf_n") > min_entries)
-        .select("card1", F.lit(True).alias("_rf_keep"))
-    )
-    out = pair.join(counts, "card1", "left")
-    return out.select(ID, SPLIT, F.when(F.col("_rf_keep"), F.col("card1")).alias("card1"))
+    return ag.null_rare(pair, "card1", min_entries).select(ID, SPLIT, "card1")
 
 
 def family_columns(df: DataFrame, prefix: str) -> list[str]:
