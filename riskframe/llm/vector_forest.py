@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from riskframe.session import reliable_checkpoint
 
-#: Rows and queries that one task compares at a time; fuller leaves are dealt to several tasks.
+#: Rows and queries that are compared at a time; fuller leaves are dealt to several tasks.
 TILE_ROWS, TILE_QUERIES = 65536, 16384
 #: Rows a leaf should hold, and sampled rows it needs for its medians to mean something.
 LEAF_ROWS, LEAF_SAMPLE = 512, 16
@@ -122,21 +122,50 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _with_leaves(batches: Iterator[pa.RecordBatch], forest: Forest, asking: bool) -> Iterator[pa.RecordBatch]:
-    """Adds the leaves that each vector lies in, or those that it visits when ``asking``."""
+def _with_leaves(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:
+    """Adds the leaf that each vector lies in, for every tree."""
     for batch in batches:
-        for low in range(0, batch.num_rows, 256 if asking else 8192):
-            part = batch.slice(low, 256 if asking else 8192)
-            vectors = _matrix(part.column("vector"))
-            leaves = forest.nearest_leaves(vectors, forest.visits) if asking else forest.leaves(vectors).tolist()
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(leaves, pa.list_(pa.int32()))], ["id", "vector", "leaves"])
+        for low in range(0, batch.num_rows, 8192):
+            part = batch.slice(low, 8192)
+            leaves = forest.leaves(_matrix(part.column("vector")))
+            lists = pa.ListArray.from_arrays(np.arange(0, leaves.size + 1, leaves.shape[1], dtype=np.int32), leaves.ravel())
+            yield pa.RecordBatch.from_arrays([*part.columns, lists], ["id", "vector", "leaves"])
 
 
-def best_of_tile(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query ids, row ids and scores of the ``k`` best rows per query without its own id; ties to the smaller id.
-
-    A matrix product picks the rows that can be among the best.  Their scores are then summed component by
-    component, so that a pair scores the same in every tile.
+def _with_visits(batches: Iterator[pa.RecordBatch], forest: Forest, tiles: dict[int, int]) -> Iterator[pa.RecordBatch]:
+    """A row for every query and tile that it visits, with the leaves to look at there."""
+    for batch in batches:
+        for low in range(0, batch.num_rows, 256):
+            part = batch.slice(low, 256)
+            row, tile, leaves = [], [], []
+            for number, found in enumerate(forest.nearest_leaves(_matrix(part.column("vector")), forest.visits)):
+                here = {}
+                for leaf in found:
+                    if leaf in tiles:
+                        here.setdefault(tiles[leaf], []).append(leaf)
+                row += [number] * len(here)
+                tile += here.keys()
+                leaves += here.values()
+            part = part.take(pa.array(row, pa.int32()))
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(tile, pa.int32()), pa.array(leaves, pa.list_(pa.int32()))], ["id", "vector", "tile", "leaves"])
+
+
+def deal_leaves(counts: dict[int, int], leaves: int, most: int) -> dict[int, int]:
+    """Gives every leaf its tile: neighbours in a tree of ``leaves`` share one while it has up to ``most`` rows."""
+    tiles, tile, full, last = {}, -1, 0, -1
+    for leaf in sorted(counts):
+        if leaf // leaves != last or full + counts[leaf] > most:
+            tile, full, last = tile + 1, 0, leaf // leaves
+        tiles[leaf] = tile
+        full += counts[leaf]
+    return tiles
+
+
+def best_rows(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int, least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query, row and score of the ``k`` best rows per query that reach its ``least`` score; ties to the smaller id.
+
+    A query leaves out its own id.  A matrix product picks the rows that can be among the best.  Their scores are
+    then summed component by component, so that a pair scores the same wherever it is compared.
     """
     found = []
     slack = 1e-12 * np.sqrt(np.einsum("ij,ij->i", queries, queries) * np.einsum("ij,ij->i", rows, rows).max(initial=0))
@@ -145,19 +174,45 @@ def best_of_tile(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, i
         some = slice(low, low + step)
         scores = queries[some] @ rows.T
         scores[query_ids[some, None] == ids] = -np.inf
-        worst = np.partition(scores, len(ids) - k, axis=1)[:, len(ids) - k] if len(ids) > k else np.full(len(scores), -np.inf)
-        query, row = np.nonzero((scores >= (worst - slack[some])[:, None]) & (scores > -np.inf))
+        worst = np.partition(scores, len(ids) - k, axis=1)[:, len(ids) - k] if len(ids) > k else least[some]
+        query, row = np.nonzero((scores >= (np.maximum(worst, least[some]) - slack[some])[:, None]) & (scores > -np.inf))
         query += low
         exact = np.zeros(len(query))
         for c in range(rows.shape[1]):
             exact += queries[query, c] * rows[row, c]
         order = np.lexsort((ids[row], -exact, query))
         query, row, exact = query[order], row[order], exact[order]
-        place = np.arange(len(query)) - np.searchsorted(query, query)
-        found.append((query_ids[query[place < k]], ids[row[place < k]], exact[place < k]))
+        best = np.arange(len(query)) - np.searchsorted(query, query) < k
+        found.append((query[best], row[best], exact[best]))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def search_tile(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
+    """The ``k`` best rows of a tile for every query, leaf by leaf; later leaves must beat what is known."""
+    if not rows.num_rows or not queries.num_rows:
+        return pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64())], names=["query_id", "vec_id", "score"])
+    ids, asking = (x.column("id").to_numpy() for x in (rows, queries))
+    points, vectors, leaf_of = _matrix(queries.column("vector")), _matrix(rows.column("vector")), rows.column("leaf").to_numpy()
+    lists = queries.column("leaves").combine_chunks()
+    visitor = np.repeat(np.arange(len(asking)), lists.value_lengths().to_numpy())
+    visited = lists.flatten().to_numpy()
+    by_leaf, by_visit = np.argsort(leaf_of, kind="stable"), np.argsort(visited, kind="stable")
+    known, found = np.full((len(asking), k), -np.inf), []
+    for leaf in np.intersect1d(leaf_of, visited):
+        here = by_leaf[slice(*np.searchsorted(leaf_of, [leaf, leaf + 1], sorter=by_leaf))]
+        who = visitor[by_visit[slice(*np.searchsorted(visited, [leaf, leaf + 1], sorter=by_visit))]]
+        query, row, score = best_rows(points[who], asking[who], vectors[here], ids[here], k, known[who].min(axis=1))
+        latest = np.full((len(who), k), -np.inf)
+        latest[query, np.arange(len(query)) - np.searchsorted(query, query)] = score
+        known[who] = np.partition(np.concatenate([known[who], latest], axis=1), k, axis=1)[:, k:]
+        found.append((who[query], ids[here[row]], score))
+    none = (np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0))
+    query, row, score = (np.concatenate(x) for x in zip(none, *found))
+    order = np.lexsort((row, -score, query))
+    order = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
+    return pa.table({"query_id": asking[query[order]], "vec_id": row[order], "score": score[order]})
+
+
 def _search_width(rows: DataFrame, total: int, k: int, recall: float, trees: int, fit_rows: int, leaf_rows: int, seed: int) -> DataFrame:
     """Candidates of all queries among ``rows`` (``id``, ``vector`` of one width, ``asks``)."""
     share = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 30)) < int(min(1.0, fit_rows / total) * (1 << 30)) + 1
@@ -168,30 +223,28 @@ def _search_width(rows: DataFrame, total: int, k: int, recall: float, trees: int
     forest = fit_forest(sample, trees, min(deepest, max(3, round(np.log2(total / leaf_rows)))), seed)
     # The k nearest of all rows lie about as near as this many of the sample.
     forest.visits = visits_needed(forest, sample, int(np.ceil(k * len(sample) / total)), recall)
-    placed = "id long, vector array<double>, leaves array<int>"
     vectors = rows.select("id", F.col("vector").cast("array<double>").alias("vector"), "asks")
-    stored = reliable_checkpoint(vectors.select("id", "vector").mapInArrow(lambda b: _with_leaves(b, forest, False), placed))
-    asked = vectors.where("asks").select("id", "vector").mapInArrow(lambda b: _with_leaves(b, forest, True), placed)
-    stored, asked = (x.withColumn("leaf", F.explode("leaves")).drop("leaves") for x in (stored, reliable_checkpoint(asked)))
-    # One row per leaf: in how many parts its rows and its queries are dealt.
-    parts = stored.groupBy("leaf").agg(F.ceil(F.count("*") / TILE_ROWS).alias("row_parts")).join(
-        asked.groupBy("leaf").agg(F.ceil(F.count("*") / TILE_QUERIES).alias("query_parts")), "leaf"
-    )
-    parts = F.broadcast(reliable_checkpoint(parts))
-
-    def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
-        side = side.join(parts, "leaf").withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}s")))
-        side = side.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-        return side.select("id", "vector", "leaf", "row_part", "query_part").groupBy("leaf", "row_part", "query_part")
-
-    def compare(queries: pa.Table, found: pa.Table) -> pa.Table:
-        if not queries.num_rows or not found.num_rows:
-            return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-        ids = [x.column("id").to_numpy() for x in (queries, found)]
-        best = best_of_tile(_matrix(queries.column("vector")), ids[0], _matrix(found.column("vector")), ids[1], k)
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), best)))
-
-    return tiles(asked, "query_part", "row_part").cogroup(tiles(stored, "row_part", "query_part")).applyInArrow(compare, _MATCHES)
+    placed = vectors.select("id", "vector").mapInArrow(lambda b: _with_leaves(b, forest), "id long, vector array<double>, leaves array<int>")
+    placed = reliable_checkpoint(placed).withColumn("leaf", F.explode("leaves")).drop("leaves")
+    # One row per leaf of the forest.
+    counts = dict(map(tuple, placed.groupBy("leaf").count().collect()))
+    tiles = deal_leaves(counts, forest.cuts.shape[1] + 1, TILE_ROWS)
+    visits = "id long, vector array<double>, tile int, leaves array<int>"
+    asked = reliable_checkpoint(vectors.where("asks").select("id", "vector").mapInArrow(lambda b: _with_visits(b, forest, tiles), visits))
+    # A tile holds one leaf or up to TILE_ROWS rows; a fuller leaf is dealt in parts, and so are many queries.
+    table = [(leaf, tile, -(-counts[leaf] // TILE_ROWS)) for leaf, tile in tiles.items()]
+    table = rows.sparkSession.createDataFrame(table, "leaf int, tile int, row_parts int")
+    crowds = asked.groupBy("tile").agg(F.ceil(F.count("*") / TILE_QUERIES).cast("int").alias("query_parts"))
+    parts = F.broadcast(reliable_checkpoint(table.join(crowds, "tile")))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        side = side.withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}s")).cast("int"))
+        return side.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))).drop("row_parts", "query_parts")
+
+    stored = dealt(placed.join(parts, "leaf"), "row_part", "query_part")
+    asked = dealt(asked.join(parts.groupBy("tile").agg(F.max("row_parts").alias("row_parts"), F.max("query_parts").alias("query_parts")), "tile"), "query_part", "row_part")
+    key = ["tile", "row_part", "query_part"]
+    return asked.groupBy(*key).cogroup(stored.groupBy(*key)).applyInArrow(lambda q, r: search_tile(q, r, k), _MATCHES)
 
 
 def near_neighbours(
