@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.scalars import standard_normal
 from riskframe.operators.columns import melt, stack_values
+from riskframe.operators.dictionaries import look_up, small_features
 from riskframe.operators.lookups import attach, attach_counted
 from riskframe.operators.ranking import running_sum, with_group_position, with_position
 from riskframe.session import reliable_checkpoint
@@ -268,7 +269,7 @@ def target_encode_expanding(
     return train_out.unionByName(test)
 
 
-def encode_categoricals_long(
+def encode_categoricals(
     df: DataFrame,
     columns: Sequence[str],
     label: str,
@@ -276,49 +277,52 @@ def encode_categoricals_long(
     id_col: str = "TransactionID",
     split_col: str = SPLIT,
 ) -> DataFrame:
-    """Frequency, text-order code and (optionally) train label variance of many columns at once.
+    """Adds ``<col>_fq_enc``, ``<col>_code`` and ``<col>_target_var`` to the rows: how many rows share the value, its
+    place in text order, and the variance of the label over the train rows that share it (for ``variance_for``).
 
-    Instead of three joins per column, the columns are unpivoted into
-    ``(id, feature, value)``, one lookup keyed by ``(feature, value)`` is built
-    and joined once, and the result is pivoted back to one row per id with
-    ``<col>_fq_enc``, ``<col>_code`` and ``<col>_target_var``.
+    NULL has a code, as the text 'nan', but no frequency or variance.  All columns are counted in one pass.  Those
+    with few values are looked up inside each row; only for the others a row per column and id is joined.
+    ``df`` is read several times.
     """
     cols = list(columns)
-    long = melt(
-        df.select(
-            id_col, split_col, F.col(label).cast("double").alias("_rf_y"), *[F.col(c).cast("string").alias(c) for c in cols]
-        ),
-        [id_col, split_col, "_rf_y"],
-        cols,
+    values = df.select(id_col, split_col, F.col(label).cast("double").alias("_rf_y"), *[F.col(c).cast("string").alias(c) for c in cols])
+    counted = melt(values, [split_col, "_rf_y"], cols).groupBy("feature", "value").agg(
+        F.count(F.lit(1)).alias("n"), F.var_samp(F.when(F.col(split_col) == "train", F.col("_rf_y"))).alias("variance")
     )
-    stats = long.groupBy("feature", "value").agg(
-        F.count(F.lit(1)).alias("_rf_n"),
-        F.var_samp(F.when(F.col(split_col) == "train", F.col("_rf_y"))).alias("_rf_var"),
+    stats = reliable_checkpoint(counted)
+    small = small_features(dict(map(tuple, stats.groupBy("feature").count().collect())))
+    found: dict[str, dict] = {c: {} for c in cols if c in small}
+    for feature, value, n, variance in stats.where(F.col("feature").isin(*small)).collect() if small else ():
+        found[feature][value] = (n, variance if feature in variance_for else None)
+    dictionaries = {}
+    for c, entries in found.items():
+        codes = {text: code for code, text in enumerate(sorted({"nan" if v is None else v for v in entries}))}
+        dictionaries[c] = {v: (n, codes[v], variance) for v, (n, variance) in entries.items() if v is not None}
+        dictionaries[c][None] = (None, codes.get("nan"), None)
+    out = look_up(df, dictionaries, ("fq_enc", "code", "target_var"), ("long", "int", "double"))
+    large = [c for c in cols if c not in found]
+    if large:
+        rest = stats.where(F.col("feature").isin(*large))
+        out = out.join(_joined_encodings(values.select(id_col, *large), rest, large, variance_for, id_col), id_col, "left")
+    return out.drop(*[f"{c}_target_var" for c in cols if c not in variance_for])
+
+
+def _joined_encodings(values: DataFrame, stats: DataFrame, cols: Sequence[str], variance_for: Sequence[str], id_col: str) -> DataFrame:
+    """The encodings of columns with many values, a row per id: one join of (id, feature, value) and one pivot."""
+    stats = stats.withColumn("_rf_text", F.coalesce(F.col("value"), F.lit("nan")))
+    codes = with_group_position(stats.select("feature", "_rf_text").distinct(), ["feature"], ["_rf_text"], name="_rf_code")
+    present = F.col("value").isNotNull()
+    lookup = stats.join(codes, ["feature", "_rf_text"]).select(
+        F.col("feature").alias("_rf_f"),
+        F.col("value").alias("_rf_v"),
+        F.when(present, F.col("n")).alias("fq_enc"),
+        F.col("_rf_code").cast("int").alias("code"),
+        F.when(present & F.col("feature").isin(*variance_for), F.col("variance")).alias("target_var"),
     )
-    texts = (
-        long.select("feature", F.coalesce(F.col("value"), F.lit("nan")).alias("_rf_text")).distinct()
-    )
-    codes = with_group_position(texts, ["feature"], ["_rf_text"], name="_rf_code")
-    wanted_var = F.col("feature").isin(*variance_for) if variance_for else F.lit(False)
-    lookup = (
-        stats.withColumn("_rf_text", F.coalesce(F.col("value"), F.lit("nan")))
-        .join(codes, ["feature", "_rf_text"])
-        .select(
-            F.col("feature").alias("_rf_f"),
-            F.col("value").alias("_rf_v"),
-            F.when(F.col("value").isNotNull(), F.col("_rf_n")).alias("fq_enc"),
-            F.col("_rf_code").cast("int").alias("code"),
-            F.when(wanted_var & F.col("value").isNotNull(), F.col("_rf_var")).alias("target_var"),
-        )
-    )
-    joined = long.select(id_col, "feature", "value").join(
-        lookup, [F.col("feature") == F.col("_rf_f"), F.col("value").eqNullSafe(F.col("_rf_v"))]
-    ).select(id_col, "feature", "fq_enc", "code", "target_var")
-    wide = joined.groupBy(id_col).pivot("feature", cols).agg(
-        F.first("fq_enc").alias("fq_enc"), F.first("code").alias("code"), F.first("target_var").alias("target_var")
-    )
-    keep = [f"{c}_fq_enc" for c in cols] + [f"{c}_code" for c in cols] + [f"{c}_target_var" for c in variance_for]
-    return wide.select(id_col, *keep)
+    same = [F.col("feature") == F.col("_rf_f"), F.col("value").eqNullSafe(F.col("_rf_v"))]
+    joined = melt(values, [id_col], cols).join(lookup, same).select(id_col, "feature", "fq_enc", "code", "target_var")
+    wide = joined.groupBy(id_col).pivot("feature", list(cols)).agg(*[F.first(c).alias(c) for c in ("fq_enc", "code", "target_var")])
+    return wide.select(id_col, *[f"{c}_{name}" for name in ("fq_enc", "code", "target_var") for c in cols])
 
 
 def cross_frequencies(df: DataFrame, columns: Sequence[str], cross: str, alone: Sequence[str], ids: Sequence[str]) -> DataFrame:
