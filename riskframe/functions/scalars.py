@@ -34,6 +34,11 @@ def presence_indicator(c: str | Column) -> Column:
     return F.when(x.isNull(), 0).otherwise(1).cast("int")
 
 
+def quoted(c: str) -> str:
+    """The column's name as SQL text."""
+    return "`" + c.replace("`", "``") + "`"
+
+
 def is_missing(c: str, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         return F.col(c).isNull() | F.isnan(F.col(c))
@@ -48,13 +53,8 @@ def null_non_finite(df: DataFrame, columns: Sequence[str] | None = None) -> Data
         for c in (columns or df.columns)
         if isinstance(types.get(c), (T.DoubleType, T.FloatType))
     ]
-    inf = float("inf")
-    return df.withColumns(
-        {
-            c: F.when(~F.isnan(F.col(c)) & ~F.col(c).isin(inf, -inf), F.col(c))
-            for c in targets
-        }
-    )
+    # One parsed expression per column: tables have hundreds.
+    return df.withColumns({c: F.expr(f"if(abs({quoted(c)}) < double('infinity'), {quoted(c)}, NULL)") for c in targets})
 
 
 def fill_sentinel(df: DataFrame, exclude: Sequence[str] = (), value: int = SENTINEL) -> DataFrame:
@@ -64,15 +64,16 @@ def fill_sentinel(df: DataFrame, exclude: Sequence[str] = (), value: int = SENTI
     """
     out = {}
     for f in df.schema.fields:
+        name = quoted(f.name)
         if f.name in exclude:
             continue
-        dt = f.dataType
-        if isinstance(dt, T.StringType):
-            out[f.name] = F.coalesce(F.col(f.name), F.lit(str(value)))
-        elif isinstance(dt, (T.DoubleType, T.FloatType)):
-            out[f.name] = F.when(is_missing(f.name, dt), F.lit(value).cast(dt)).otherwise(F.col(f.name))
-        elif isinstance(dt, T.NumericType):
-            out[f.name] = F.coalesce(F.col(f.name), F.lit(value).cast(dt))
+        if isinstance(f.dataType, T.StringType):
+            out[f.name] = F.expr(f"coalesce({name}, '{value}')")
+        elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            kind = f.dataType.simpleString()
+            out[f.name] = F.expr(f"if({name} IS NULL OR isnan({name}), CAST({value} AS {kind}), {name})")
+        elif isinstance(f.dataType, T.NumericType):
+            out[f.name] = F.expr(f"coalesce({name}, CAST({value} AS {f.dataType.simpleString()}))")
     return df.withColumns(out)
 
 

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.session import reliable_checkpoint
+
 
 def attach(
     df: DataFrame,
@@ -37,6 +39,28 @@ def broadcast_small(table: DataFrame, most_rows: int = 10_000) -> DataFrame:
     return F.broadcast(table) if table.limit(most_rows + 1).count() <= most_rows else table
 
 
+def small_table(table: DataFrame, most_rows: int = 10_000) -> DataFrame:
+    """Computes a table of expected few rows: up to ``most_rows`` become part of the plan and are broadcast, more are saved."""
+    rows = table.limit(most_rows + 1).collect()
+    if len(rows) <= most_rows:
+        return F.broadcast(table.sparkSession.createDataFrame(rows, table.schema))
+    return reliable_checkpoint(table)
+
+
+def with_facts(df: DataFrame, facts: DataFrame, groups: Sequence[str], how: str = "inner") -> DataFrame:
+    """Adds what ``facts`` tells about each row's group; NULL is a group of its own.
+
+    Without groups ``facts`` has at most one row, which is added as constants.
+    """
+    if groups:
+        renamed = facts.withColumnsRenamed({g: f"_rf_g_{g}" for g in groups})
+        same = [F.col(g).eqNullSafe(F.col(f"_rf_g_{g}")) for g in groups]
+        return df.join(renamed, same, how).drop(*[f"_rf_g_{g}" for g in groups])
+    row = facts.first()
+    df = df if row or how == "left" else df.limit(0)
+    return df.withColumns({f.name: F.lit(row[f.name] if row else None).cast(f.dataType) for f in facts.schema.fields})
+
+
 #: A key is common when it holds more than this share of the rows, so 1,000 keys at most are.
 COMMON_SHARE = 0.001
 

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.operators.lookups import broadcast_small
+from riskframe.operators.lookups import broadcast_small, small_table, with_facts
 from riskframe.session import reliable_checkpoint
 
 _LOCAL_BITS = 33
@@ -139,6 +139,10 @@ def running_sum(
     return joined.select(*out_cols)
 
 
+#: Ranges of equal width that a uniform number is counted in.
+CELLS = 4096
+
+
 def flag_smallest(
     df: DataFrame,
     group_by: Sequence[str],
@@ -148,54 +152,40 @@ def flag_smallest(
     u_col: str,
     name: str = "_rf_keep",
 ) -> DataFrame:
-    """Flag, in each group, the ``k`` rows first in ``order_by`` order, without sorting the group.
-
-    ``order_by`` starts with ``u_col``, a uniform number in [0, 1) (a seeded
-    hash), and ends with a unique key; ``how_many`` holds ``k_col`` per group.
-    Rows with ``u`` below a low bound are certainly among the first ``k`` and
-    rows above a high bound certainly not (bounds ``(k ∓ 6√k ∓ 10) / n``), so
-    only the thin band between them is ranked.  One count per group checks
-    the bounds; a group whose counts miss them is ranked in full, so the result
-    is always exact.
+    """Flag, in each group, the ``k`` rows first in ``order_by`` order, without moving or sorting the rows.
+
+    ``order_by`` starts with ``u_col``, a uniform number in [0, 1) (a seeded hash), and ends with a unique key; ``how_many``
+    holds ``k_col`` per group, or in a single row without groups.  A histogram of the uniform numbers tells which of
+    its cells holds the ``k``-th row, and only the rows of that cell are ranked.  The ``k``-th row's own
+    values are then the bound that every row is compared with.
+    """
+    groups, order = list(group_by), list(order_by)
+    # Read twice below: save only what decides.
+    narrow = reliable_checkpoint(df.select(*groups, *order)).withColumn("_rf_cell", F.floor(F.col(u_col) * CELLS))
+    group = Window.partitionBy(*groups)
+    cells = narrow.groupBy(*groups, "_rf_cell").agg(F.count(F.lit(1)).alias("_rf_n"))
+    cells = cells.withColumns({"_rf_upto": F.sum("_rf_n").over(group.orderBy("_rf_cell")), "_rf_all": F.sum("_rf_n").over(group)})
+    cells = with_facts(cells, how_many.select(*groups, F.col(k_col).alias("_rf_k")), groups)
+    k, before = F.least("_rf_k", "_rf_all"), F.col("_rf_upto") - F.col("_rf_n")
+    edge = small_table(cells.where((F.col("_rf_upto") >= k) & (before < k)).select(*groups, "_rf_cell", (k - before).alias("_rf_left")))
+    ranked = narrow.join(edge, [*groups, "_rf_cell"]).withColumn("_rf_rank", F.row_number().over(group.orderBy(*order)))
+    lasts = [F.col(c).alias(f"_rf_last_{i}") for i, c in enumerate(order)]
+    last = small_table(ranked.where(F.col("_rf_rank") == F.col("_rf_left")).select(*groups, *lasts))
+    within = F.struct(*order) <= F.struct(*[F.col(f"_rf_last_{i}").alias(c) for i, c in enumerate(order)])
+    return with_facts(df, last, groups, "left").withColumn(name, F.coalesce(within, F.lit(False))).select(*df.columns, name)
+
+
+def hash_rank(df: DataFrame, group_by: Sequence[str], order_by: Sequence[str], name: str, cells: int = CELLS) -> DataFrame:
+    """Adds each row's place from 1 within its group, in ``order_by`` order, which starts with a uniform number in [0, 1).
+
+    Rows are dealt by group and cell of the uniform number, so a hot group is numbered by many tasks.  There are few groups, such as
+    calendar parts; the table of cells is broadcast if its rows are.  ``df`` is read twice.
     """
     groups = list(group_by)
-    # Read several times below: save the (narrow) input once.
-    df = reliable_checkpoint(df)
-    sizes = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_rf_n"))
-    plan = sizes.join(how_many.select(*groups, F.col(k_col).alias("_rf_k")), groups)
-    slack = F.lit(6.0) * F.sqrt(F.col("_rf_k").cast("double")) + F.lit(10.0)
-    plan = plan.select(
-        *groups,
-        "_rf_k",
-        F.greatest(F.lit(0.0), (F.col("_rf_k") - slack) / F.col("_rf_n")).alias("_rf_lo"),
-        F.least(F.lit(1.0), (F.col("_rf_k") + slack) / F.col("_rf_n")).alias("_rf_hi"),
-    )
-    # One row per group: with few groups the rows stay where they are, however uneven the groups.
-    plan = broadcast_small(reliable_checkpoint(plan))
-    banded = df.join(plan, groups)
-    check = banded.groupBy(*groups).agg(
-        F.count_if(F.col(u_col) < F.col("_rf_lo")).alias("_rf_below"),
-        F.count_if(F.col(u_col) < F.col("_rf_hi")).alias("_rf_upto"),
-        F.first("_rf_k").alias("_rf_k"),
-    )
-    missed = (F.col("_rf_below") > F.col("_rf_k")) | (F.col("_rf_upto") < F.col("_rf_k"))
-    counted = check.select(*groups, missed.alias("_rf_full"), F.when(missed, 0).otherwise(F.col("_rf_below")).alias("_rf_before"))
-    plan = (
-        plan.join(counted, groups)
-        .withColumn("_rf_lo", F.when(F.col("_rf_full"), F.lit(0.0)).otherwise(F.col("_rf_lo")))
-        .withColumn("_rf_hi", F.when(F.col("_rf_full"), F.lit(1.0)).otherwise(F.col("_rf_hi")))
-        .drop("_rf_full")
-    )
-    plan = broadcast_small(reliable_checkpoint(plan))
-    rows = df.join(plan, groups)
-    below = rows.where(F.col(u_col) < F.col("_rf_lo"))
-    band = rows.where((F.col(u_col) >= F.col("_rf_lo")) & (F.col(u_col) < F.col("_rf_hi")))
-    ranked = with_group_position(band, groups, list(order_by), name="_rf_rank")
-    ranked = ranked.withColumn(name, F.col("_rf_rank") < F.col("_rf_k") - F.col("_rf_before"))
-    above = rows.where(F.col(u_col) >= F.col("_rf_hi")).withColumn(name, F.lit(False))
-    keep_cols = [*df.columns, name]
-    return (
-        below.withColumn(name, F.lit(True)).select(*keep_cols)
-        .unionByName(ranked.select(*keep_cols))
-        .unionByName(above.select(*keep_cols))
-    )
+    df = df.withColumn("_rf_cell", F.floor(F.col(order_by[0]) * cells))
+    sizes = df.groupBy(*groups, "_rf_cell").agg(F.count(F.lit(1)).alias("_rf_n"))
+    before = F.sum("_rf_n").over(Window.partitionBy(*groups).orderBy("_rf_cell")) - F.col("_rf_n")
+    starts = small_table(sizes.select(*groups, "_rf_cell", before.alias("_rf_before")))
+    place = F.row_number().over(Window.partitionBy(*groups, "_rf_cell").orderBy(*order_by))
+    placed = with_facts(df.withColumn("_rf_place", place), starts, [*groups, "_rf_cell"])
+    return placed.withColumn(name, F.col("_rf_before") + F.col("_rf_place")).drop("_rf_cell", "_rf_place", "_rf_before")

@@ -5,13 +5,10 @@ fit.  Randomness is a seeded 64-bit hash of the row key, so the same seed picks
 the same rows whatever the partitioning.
 
 * Without replacement: keep the P rows of a class with the smallest seeded
-  hash in each bucket.  Rows far below or above the P-th hash are decided by
-  bounds checked with one count per bucket; only the thin band around it is
-  ranked (a distributed rank, so a hot bucket is shared by many tasks).
-* With replacement (a *draw join*): generate the draw numbers in chunks spread
-  over the cluster, map each draw to ``hash mod class size`` and join it to the
-  class's ranked rows.  A row drawn many times is a hot join key, which
-  adaptive skew-join handling splits.
+  hash in each bucket.  A histogram of the hashes leads to the P-th one, and every row is compared with it where it lies.
+* With replacement: every row is drawn a Poisson-distributed number of times, a few more in all than
+  wanted.  Given their total, such counts are distributed like draws with replacement, and so are the wanted number of draws
+  picked from them at random.  No draw is joined to its row.
 """
 
 from __future__ import annotations
@@ -21,16 +18,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.operators.lookups import attach, broadcast_small
+from riskframe.operators.lookups import small_table, with_facts
 from riskframe.operators.ordering import mirror_column
 from riskframe.functions.scalars import uniform_hash
-from riskframe.operators.ranking import flag_smallest, with_group_position
-from riskframe.session import reliable_checkpoint
+from riskframe.operators.ranking import flag_smallest, hash_rank
 
 ID = "TransactionID"
 LABEL = "isFraud"
 DRAW = "draw"
-DRAW_CHUNK = 100_000
+#: The most draws expected of a row, or of one part of a row that is drawn more often.
+MOST_RATE = 32
 
 # Seeds the balancing scripts use: down-sampling, up-sampling and selection.
 SEED_DOWN = 100
@@ -38,10 +35,6 @@ SEED_UP = 123
 SEED_SELECT = 99
 
 
-def _hash(seed: int, *cols: str | Column) -> Column:
-    return F.xxhash64(F.lit(seed), *[F.col(c) if isinstance(c, str) else c for c in cols])
-
-
 def bucket_counts(df: DataFrame, bucket: Sequence[str], label: str = LABEL) -> DataFrame:
     """Positives ``_rf_p`` and negatives ``_rf_n`` per bucket, with eligibility 0 < P < N."""
     return df.groupBy(*bucket).agg(
@@ -63,64 +56,61 @@ def downsample_by_bucket(
     row (add ``draw`` when the input already holds repeated draws).
     """
     keys = [bucket] if isinstance(bucket, str) else list(bucket)
+    kept = flag_balanced(df, keys, label, seed, row_key)
+    return kept.where(F.col("_rf_keep")).drop("_rf_keep")
+
+
+def flag_balanced(df: DataFrame, keys: Sequence[str], label: str, seed: int, row_key: Sequence[str], name: str = "_rf_keep") -> DataFrame:
+    """Flags the rows that :func:`downsample_by_bucket` keeps."""
+    # Positives come first in every bucket: with P of them, the first 2P rows are all positives and P negatives.
+    u = F.when(F.col(label) == 1, 0.0).otherwise(0.5 + uniform_hash(seed, *row_key) / 2)
+    rows = df.where(F.col(label).isin(0, 1)).withColumn("_rf_u", u)
     counts = bucket_counts(df, keys, label)
-    eligible = counts.where((F.col("_rf_p") > 0) & (F.col("_rf_p") < F.col("_rf_n"))).select(*keys, "_rf_p")
-    eligible = broadcast_small(reliable_checkpoint(eligible))
-    rows = df.join(eligible, keys)
-    positives = rows.where(F.col(label) == 1)
-    negatives = rows.where(F.col(label) == 0).withColumn("_rf_u", uniform_hash(seed, *row_key))
-    flagged = flag_smallest(negatives, keys, ["_rf_u", *row_key], eligible, "_rf_p", "_rf_u")
-    kept = flagged.where(F.col("_rf_keep")).drop("_rf_u", "_rf_keep")
-    return positives.unionByName(kept).drop("_rf_p")
+    eligible = counts.where((F.col("_rf_p") > 0) & (F.col("_rf_p") < F.col("_rf_n"))).select(*keys, (2 * F.col("_rf_p")).alias("_rf_k"))
+    return flag_smallest(rows, keys, ["_rf_u", *row_key], small_table(eligible), "_rf_k", "_rf_u", name).drop("_rf_u")
 
 
-def draw_numbers(counts: DataFrame, group: Sequence[str], how_many: str, chunk: int = DRAW_CHUNK) -> DataFrame:
-    """Rows ``(group…, draw)`` with draw = 1 … how_many per group.
+def _poisson_bounds(rate: Column) -> Column:
+    """Cumulative probabilities of 0, 1, 2, … draws with ``rate`` expected, as far as double precision tells them from 1."""
+    steps = F.sequence(F.lit(1), F.ceil(rate + 12 * F.sqrt(rate) + 20).cast("int"))
+    start = F.struct(F.exp(-rate).alias("last"), F.array(F.exp(-rate)).alias("sums"))
 
-    Draws are produced in chunks of ``chunk`` spread round-robin over the
-    cluster, so no task builds a class-sized array.
-    """
-    positive = counts.where(F.col(how_many) > 0).select(*group, F.col(how_many).cast("long").alias("_rf_d"))
-    chunks = positive.withColumn(
-        "_rf_c", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_rf_d") - 1) / chunk).cast("long")))
-    ).repartition(int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    start = F.col("_rf_c") * chunk + 1
-    stop = F.least((F.col("_rf_c") + 1) * chunk, F.col("_rf_d"))
-    return chunks.select(*group, F.explode(F.sequence(start, stop)).alias(DRAW))
+    def add(state: Column, k: Column) -> Column:
+        last = state["last"] * rate / k
+        return F.struct(last.alias("last"), F.array_append(state["sums"], F.element_at(state["sums"], -1) + last).alias("sums"))
+
+    return F.aggregate(steps, start, add, lambda state: state["sums"])
 
 
 def draw_with_replacement(
     pool: DataFrame,
     group: Sequence[str],
-    draws: DataFrame,
+    totals: DataFrame,
     seed: int,
     row_key: Sequence[str] = (ID,),
 ) -> DataFrame:
-    """For each ``(group…, draw)`` pick a uniform row of ``pool`` from the same group.
+    """Draws rows of ``pool`` uniformly with replacement: ``_rf_d`` per group, or in all without groups.
 
-    The result has the pool's columns plus the new ``draw`` number.
+    ``totals`` has a row per group with ``_rf_d`` and the group's rows in the pool, ``_rf_size``.  The result has the
+    pool's columns plus ``draw``, numbered from 1 within each group.
     """
-    group = list(group)
+    # So many more draws than wanted are expected that fewer come out less than once in 10^15 samples.
+    expected = F.col("_rf_d") + 8 * F.sqrt("_rf_d") + 40
+    rate = expected / F.col("_rf_size")
+    plan = totals.where((F.col("_rf_d") > 0) & (F.col("_rf_size") > 0)).withColumn("_rf_parts", F.ceil(rate / MOST_RATE).cast("int"))
+    plan = small_table(plan.select(*group, "_rf_d", "_rf_parts", _poisson_bounds(rate / F.col("_rf_parts")).alias("_rf_sums")))
+    # A row that is drawn very often is drawn in parts.
     if DRAW in pool.columns:
         pool = pool.withColumnRenamed(DRAW, "_rf_prev_draw")
         row_key = ["_rf_prev_draw" if k == DRAW else k for k in row_key]
-    whole = not group
-    if whole:
-        pool = pool.withColumn("_rf_all", F.lit(0))
-        draws = draws.withColumn("_rf_all", F.lit(0))
-        group = ["_rf_all"]
-    ranked = with_group_position(pool, group, list(row_key), name="_rf_idx")
-    sizes = pool.groupBy(*group).agg(F.count(F.lit(1)).alias("_rf_size"))
-    picks = attach(draws, sizes, group, null_safe=True).where(F.col("_rf_size").isNotNull())
-    picks = picks.select(
-        *[F.col(g).alias(f"_rf_g_{g}") for g in group],
-        F.col(DRAW).alias("_rf_new_draw"),
-        F.pmod(_hash(seed, *group, DRAW), F.col("_rf_size")).alias("_rf_pick"),
-    )
-    cond = [F.col(g).eqNullSafe(F.col(f"_rf_g_{g}")) for g in group] + [F.col("_rf_idx") == F.col("_rf_pick")]
-    joined = ranked.join(picks, cond)
-    keep = [c for c in ranked.columns if c not in ("_rf_idx", "_rf_all", "_rf_prev_draw")]
-    return joined.select(*keep, F.col("_rf_new_draw").alias(DRAW))
+    rows = with_facts(pool, plan, list(group))
+    rows = rows.withColumn("_rf_part", F.explode(F.sequence(F.lit(1), F.col("_rf_parts"))))
+    u = uniform_hash(seed, *row_key, "_rf_part")
+    times = F.size(F.filter("_rf_sums", lambda bound: bound <= u))
+    rows = rows.withColumn("_rf_times", times).where("_rf_times > 0").withColumn("_rf_time", F.explode(F.sequence(F.lit(1), F.col("_rf_times"))))
+    rows = rows.withColumn("_rf_u", uniform_hash(seed + 1, *row_key, "_rf_part", "_rf_time"))
+    ranked = hash_rank(rows, group, ["_rf_u", *row_key, "_rf_part", "_rf_time"], DRAW)
+    return ranked.where(F.col(DRAW) <= F.col("_rf_d")).select(*[c for c in pool.columns if c != "_rf_prev_draw"], F.col(DRAW).cast("long"))
 
 
 def downsample_global(
@@ -134,9 +124,8 @@ def downsample_global(
         F.count_if(F.col(label) == 1).alias("_rf_p"), F.count_if(F.col(label) == 0).alias("_rf_n")
     )
     f = F.lit(fraction) if fraction else F.try_divide(F.col("_rf_p").cast("double"), F.col("_rf_n"))
-    target = counts.select(F.bround(F.col("_rf_n") * f).cast("long").alias("_rf_d"))
-    draws = draw_numbers(target, [], "_rf_d")
-    negatives = draw_with_replacement(df.where(F.col(label) == 0), [], draws, seed)
+    totals = counts.select(F.bround(F.col("_rf_n") * f).cast("long").alias("_rf_d"), F.col("_rf_n").alias("_rf_size"))
+    negatives = draw_with_replacement(df.where(F.col(label) == 0), [], totals, seed)
     positives = df.where(F.col(label) == 1).withColumn(DRAW, F.lit(0).cast("long"))
     return positives.unionByName(negatives)
 
@@ -145,11 +134,8 @@ def downsample_by_segment(
     df: DataFrame, segment: str = "ProductCD", label: str = LABEL, seed: int = SEED_DOWN
 ) -> DataFrame:
     """Per segment (NULL is one): every positive and P negatives drawn with replacement."""
-    counts = bucket_counts(df, [segment], label).withColumn(
-        "_rf_d", F.when(F.col("_rf_n") > 0, F.col("_rf_p")).otherwise(0)
-    )
-    draws = draw_numbers(counts, [segment], "_rf_d")
-    negatives = draw_with_replacement(df.where(F.col(label) == 0), [segment], draws, seed)
+    totals = bucket_counts(df, [segment], label).withColumnsRenamed({"_rf_p": "_rf_d", "_rf_n": "_rf_size"})
+    negatives = draw_with_replacement(df.where(F.col(label) == 0), [segment], totals, seed)
     positives = df.where(F.col(label) == 1).withColumn(DRAW, F.lit(0).cast("long"))
     return positives.unionByName(negatives)
 
@@ -173,9 +159,8 @@ def upsample_by_bucket(
         if percentage is None
         else F.bround(F.col("_rf_p") * F.lit(1 + percentage / 100.0)).cast("long")
     )
-    counts = counts.withColumn("_rf_d", F.when(eligible, how_many).otherwise(0))
-    draws = draw_numbers(counts, [bucket], "_rf_d")
-    extra = draw_with_replacement(df.where(F.col(label) == 1), [bucket], draws, seed)
+    totals = counts.select(bucket, F.when(eligible, how_many).otherwise(0).alias("_rf_d"), F.col("_rf_p").alias("_rf_size"))
+    extra = draw_with_replacement(df.where(F.col(label) == 1), [bucket], totals, seed)
     return df.withColumn(DRAW, F.lit(0).cast("long")).unionByName(extra)
 
 
@@ -183,9 +168,9 @@ def upsample_global(df: DataFrame, label: str = LABEL, seed: int = SEED_UP) -> D
     """Every negative (draw 0) and N positive draws with replacement that replace the positives."""
     counts = df.agg(
         F.count_if(F.col(label) == 1).alias("_rf_p"), F.count_if(F.col(label) == 0).alias("_rf_n")
-    ).select(F.when(F.col("_rf_p") > 0, F.col("_rf_n")).otherwise(0).alias("_rf_d"))
-    draws = draw_numbers(counts, [], "_rf_d")
-    extra = draw_with_replacement(df.where(F.col(label) == 1), [], draws, seed)
+    )
+    totals = counts.withColumnsRenamed({"_rf_n": "_rf_d", "_rf_p": "_rf_size"})
+    extra = draw_with_replacement(df.where(F.col(label) == 1), [], totals, seed)
     return df.where(F.col(label) == 0).withColumn(DRAW, F.lit(0).cast("long")).unionByName(extra)
 
 
@@ -193,12 +178,10 @@ def sample_exact(
     df: DataFrame, fraction: float, seed: int = SEED_SELECT, row_key: Sequence[str] = (ID, DRAW)
 ) -> DataFrame:
     """Exactly round(fraction · rows) rows (half to even), uniformly without replacement."""
-    hashed = df.withColumn("_rf_u", uniform_hash(seed, *row_key)).withColumn("_rf_all", F.lit(0))
-    target = hashed.groupBy("_rf_all").agg(
-        F.bround(F.count(F.lit(1)) * F.lit(fraction)).cast("long").alias("_rf_k")
-    )
-    flagged = flag_smallest(hashed, ["_rf_all"], ["_rf_u", *row_key], target, "_rf_k", "_rf_u")
-    return flagged.where(F.col("_rf_keep")).drop("_rf_u", "_rf_all", "_rf_keep")
+    hashed = df.withColumn("_rf_u", uniform_hash(seed, *row_key))
+    target = df.agg(F.bround(F.count(F.lit(1)) * F.lit(fraction)).cast("long").alias("_rf_k"))
+    flagged = flag_smallest(hashed, [], ["_rf_u", *row_key], target, "_rf_k", "_rf_u")
+    return flagged.where(F.col("_rf_keep")).drop("_rf_u", "_rf_keep")
 
 
 def upsample_then_sample(df: DataFrame, fraction: float, label: str = LABEL, seed: int = SEED_UP) -> DataFrame:
@@ -213,11 +196,11 @@ def downsample_all_buckets(
     seed: int = SEED_DOWN,
 ) -> DataFrame:
     """Distinct union of the per-bucket balanced samples; each bucket salts the seed."""
-    kept = None
+    out = df
     for i, b in enumerate(buckets):
-        ids = downsample_by_bucket(df, b, label, seed=seed + 1000 * (i + 1)).select(ID)
-        kept = ids if kept is None else kept.unionByName(ids)
-    return df.join(kept.distinct(), ID, "left_semi")
+        out = flag_balanced(out, [b], label, seed + 1000 * (i + 1), (ID,), f"_rf_keep_{b}")
+    kept = [f"_rf_keep_{b}" for b in buckets]
+    return out.where(F.greatest(*kept) if len(kept) > 1 else F.col(kept[0])).drop(*kept)
 
 
 def reverse_amounts(

@@ -9,14 +9,19 @@ from riskframe.functions import calendar as cal
 from riskframe.operators import aggregates as ag
 from riskframe.operators import sampling as sm
 from riskframe.operators.ordering import first_rows_per_group, mirror_column
+from riskframe.session import reliable_checkpoint
 from riskframe.sources import tables as tb
 
 ID, LABEL = tb.ID, tb.LABEL
 
 
+def _train(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
+    """Distinct train rows, saved because samplers read them several times."""
+    return reliable_checkpoint(tb.train_rows(spark, base_dir, columns))
+
+
 def _train_with_buckets(spark: SparkSession, base_dir: str, extra: list[str] | None = None) -> DataFrame:
-    train = tb.train_rows(spark, base_dir, [LABEL, tb.TIME, *(extra or [])])
-    return cal.with_calendar(train, parts=cal.BUCKETS, ts_name=None)
+    return cal.with_calendar(_train(spark, base_dir, [LABEL, tb.TIME, *(extra or [])]), parts=cal.BUCKETS, ts_name=None)
 
 
 def positive_class_weight(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -59,13 +64,13 @@ def downsample_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def downsample_global(spark: SparkSession, base_dir: str) -> DataFrame:
     """All frauds and round(0.5·N) non-fraud draws with replacement."""
-    train = tb.train_rows(spark, base_dir, [LABEL])
+    train = _train(spark, base_dir, [LABEL])
     return sm.downsample_global(train, 0.5).select(ID, sm.DRAW, LABEL)
 
 
 def downsample_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per product: all frauds and as many non-fraud draws with replacement."""
-    train = tb.train_rows(spark, base_dir, [LABEL, tb.PRODUCT])
+    train = _train(spark, base_dir, [LABEL, tb.PRODUCT])
     return sm.downsample_by_segment(train, tb.PRODUCT).select(ID, sm.DRAW, tb.PRODUCT, LABEL)
 
 
@@ -85,13 +90,13 @@ def upsample_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def upsample_global(spark: SparkSession, base_dir: str) -> DataFrame:
     """Non-frauds once and N fraud draws in place of the frauds."""
-    train = tb.train_rows(spark, base_dir, [LABEL])
+    train = _train(spark, base_dir, [LABEL])
     return sm.upsample_global(train).select(ID, sm.DRAW, LABEL)
 
 
 def upsample_then_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     """Global up-sample, then a random half of its rows."""
-    train = tb.train_rows(spark, base_dir, [LABEL])
+    train = _train(spark, base_dir, [LABEL])
     return sm.upsample_then_sample(train, 0.5).select(ID, sm.DRAW, LABEL)
 
 

@@ -117,9 +117,7 @@ def nan_to_null(df: DataFrame, columns: Iterable[str] | None = None) -> DataFram
     targets = [c for c in (columns if columns is not None else floating) if c in floating]
     if not targets:
         return df
-    return df.withColumns(
-        {c: F.nanvl(F.col(c), F.lit(None).cast(floating[c])) for c in targets}
-    )
+    return df.withColumns({c: F.expr(f"nanvl(`{c}`, CAST(NULL AS {floating[c].simpleString()}))") for c in targets})
 
 
 def dedupe(df: DataFrame, key: Sequence[str] = (ID,)) -> DataFrame:

@@ -107,3 +107,47 @@ def test_expanding_positions_are_a_permutation(spark, base):
     row = df.agg(F.min("position"), F.max("position"), F.count_distinct("position")).first()
     assert (row[0], row[1], row[2]) == (0, n - 1, n)
     assert not math.isnan(df.agg(F.avg("mean_isFraud_card1")).first()[0])
+
+
+def test_union_of_buckets_equals_its_parts(spark, base):
+    """Each balanced sample salts the seed, so the union is more than any of them."""
+    from riskframe.operators import sampling as sm
+
+    train = sampling_jobs._train_with_buckets(spark, base)
+    parts = [
+        {r[0] for r in sm.downsample_by_bucket(train, b, seed=sm.SEED_DOWN + 1000 * (i + 1)).select("TransactionID").collect()}
+        for i, b in enumerate(("day", "hour", "dow", "month"))
+    ]
+    got = [r[0] for r in sampling_jobs.downsample_all_buckets(spark, base).select("TransactionID").collect()]
+    assert sorted(got) == sorted(set().union(*parts)) and all(len(p) < len(got) for p in parts)
+
+
+def test_mirrored_frauds_are_balanced(spark, base):
+    out = sampling_jobs.augment_reversed_positives(spark, base)
+    train = {r[0]: (r[1], r[2]) for r in tb.train_rows(spark, base, ["isFraud", tb.AMOUNT]).select("TransactionID", "isFraud", tb.AMOUNT).collect()}
+    frauds = sorted(k for k, (label, _) in train.items() if label == 1)
+    mirrored = {k: train[m][1] for k, m in zip(frauds, reversed(frauds))}
+    rows = out.collect()
+    assert len({(r.TransactionID, r.is_copy) for r in rows}) == len(rows) and any(r.is_copy for r in rows)
+    for r in rows:
+        assert r.TransactionAmt == (mirrored if r.is_copy else {k: a for k, (_, a) in train.items()})[r.TransactionID]
+        assert not r.is_copy or (r.isFraud == 1 and r.TransactionAmt != train[r.TransactionID][1])
+    for counts in per_bucket(out, "day").values():
+        assert counts.get(1, 0) == counts.get(0, 0) > 0
+
+
+@pytest.mark.parametrize("wanted", [1, 700, 90_000])
+def test_draws_are_uniform_and_exact(spark, wanted):
+    """Ninety thousand draws of 300 rows draw each row in several parts; a group without rows gives none."""
+    from riskframe.operators import sampling as sm
+
+    pool = spark.range(300).select(F.col("id").alias("TransactionID"), (F.col("id") % 3).alias("g")).where("g < 2").repartition(7)
+    totals = spark.createDataFrame([(0, wanted, 100), (1, 0, 100), (2, 5, 0)], "g long, _rf_d long, _rf_size long")
+    drawn = sm.draw_with_replacement(pool, ["g"], totals, seed=4)
+    assert sorted(r.draw for r in drawn.collect()) == list(range(1, wanted + 1))
+    counts = [r["count"] for r in drawn.groupBy("TransactionID").count().collect()]
+    mean = wanted / 100
+    spread = sum((c - mean) ** 2 for c in counts + [0] * (100 - len(counts))) / mean
+    assert drawn.where("g != 0").count() == 0 and (wanted == 1 or 50 < spread < 160)
+    again = sm.draw_with_replacement(pool.repartition(2), ["g"], totals, seed=4)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, drawn.collect()))
