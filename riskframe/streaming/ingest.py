@@ -18,7 +18,7 @@ de-duplication state grows inside the stream.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -77,8 +77,11 @@ def _stored(spark: SparkSession, table_dir: str) -> DataFrame | None:
         return None
 
 
-def merge_batch(batch: DataFrame, table_dir: str) -> None:
-    """Append the batch's new transactions to the table (idempotent)."""
+def merge_batch(batch: DataFrame, table_dir: str, finish: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Append the batch's new transactions to the table (idempotent).
+
+    ``finish`` makes the stored rows of the new transactions; they must keep the id and ``day_index``.
+    """
     spark = batch.sparkSession
     rows = batch.dropDuplicates([ID])
     stored = _stored(spark, table_dir)
@@ -89,7 +92,8 @@ def merge_batch(batch: DataFrame, table_dir: str) -> None:
             return
         known = stored.where(F.col("day_index").isin(days)).select(ID, "day_index")
         rows = rows.join(known, [ID, "day_index"], "left_anti")
-    rows.select(*INGEST_COLUMNS).write.mode("append").partitionBy("day_index").parquet(table_dir)
+    rows = finish(rows) if finish else rows.select(*INGEST_COLUMNS)
+    rows.write.mode("append").partitionBy("day_index").parquet(table_dir)
 
 
 def run_ingest(
