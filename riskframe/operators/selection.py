@@ -12,6 +12,9 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -204,14 +207,8 @@ def rank_by_cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 # Correlations
 
 
-def pair_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per unordered column pair (in column order): rows where both are present and Pearson r.
-
-    Each row is expanded into its pairs and partially aggregated before the
-    shuffle; ``regr_*`` skip rows where either side is NULL (pairwise deletion).
-    r is NULL with fewer than two rows or a constant side.
-    """
-    cols = list(columns)
+def _moments_of(df: DataFrame, cols: Sequence[str], wanted: Sequence[tuple[int, int]]) -> DataFrame:
+    """``ia``, ``ib``, ``n`` and ``r`` of single pairs: each row is expanded into the ``wanted`` ones."""
     pairs = [
         F.struct(
             F.lit(i).alias("ia"),
@@ -219,8 +216,7 @@ def pair_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.col(cols[i]).cast("double").alias("x"),
             F.col(cols[j]).cast("double").alias("y"),
         )
-        for i in range(len(cols))
-        for j in range(i + 1, len(cols))
+        for i, j in wanted
     ]
     # Pairs in groups, as in ``melt``, so each expansion compiles to native code.
     width = UNPIVOT_WIDTH
@@ -242,16 +238,57 @@ def pair_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         (F.col("n") >= 2) & F.col("vx") & F.col("vy") & (F.col("sxx") > 0) & (F.col("syy") > 0),
         F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")),
     )
-    names = F.array(*[F.lit(c) for c in cols])
-    return stats.select(
-        F.element_at(names, F.col("ia") + 1).alias("feature_a"),
-        F.element_at(names, F.col("ib") + 1).alias("feature_b"),
-        "ia",
-        "ib",
-        F.col("n").cast("long").alias("n"),
-        # Clamp rounding overshoot; NULL stays NULL.
-        F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r).alias("r"),
-    )
+    # Clamp rounding overshoot; infinite values have no correlation.
+    clamped = F.when(F.isnan(r), None).when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
+    return stats.select("ia", "ib", F.col("n").cast("long").alias("n"), clamped.alias("r"))
+
+
+#: A variance below this share of the mean square may be rounding noise.
+NOISE = 1e-6
+
+
+def pair_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per unordered column pair (in column order): ``n`` rows where both are present and Pearson ``r`` over them.
+
+    r is NULL with fewer than two rows, a constant side or infinite values.  One matrix product over all rows gives every pair's
+    sums: a row holds the standardised values with 0 for missing ones, flags of presence, and squares.
+    Pairs whose variance may be rounding noise, or that meet infinite values, are computed one by one.
+    """
+    cols = list(columns)
+    rows = reliable_checkpoint(df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)]))
+    names = rows.columns
+    finite = {c: F.when(F.abs(c) < float("inf"), F.col(c)) for c in names}
+    facts = rows.agg(
+        *[F.avg(x).alias(f"m_{c}") for c, x in finite.items()], *[F.stddev_pop(x).alias(f"s_{c}") for c, x in finite.items()],
+        *[F.count_if(F.col(c).isNotNull() & x.isNull()).alias(f"odd_{c}") for c, x in finite.items()],
+    ).first()
+    z = [F.coalesce((x - (facts[f"m_{c}"] or 0.0)) / (facts[f"s_{c}"] or 1.0), F.lit(0.0)) for c, x in finite.items()]
+    present = [F.col(c).isNotNull().cast("double") for c in names]
+    vectors = rows.select(array_to_vector(F.array(*z, *present, *[x * x for x in z])).alias("row"))
+    found, d = [], len(cols)
+    if rows.isEmpty():
+        sums = np.zeros((3 * d, 3 * d))
+    else:
+        sums = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors, "row")).computeGramianMatrix().toArray()
+    n, total, square, product = sums[d : 2 * d, d : 2 * d], sums[:d, d : 2 * d], sums[2 * d :, d : 2 * d], sums[:d, :d]
+    single = []
+    for i in range(d):
+        for j in range(i + 1, d):
+            k = n[i, j]
+            if k < 2:
+                found.append((i, j, int(k), None))
+                continue
+            spread = [square[i, j] - total[i, j] ** 2 / k, square[j, i] - total[j, i] ** 2 / k]
+            if spread[0] <= NOISE * square[i, j] or spread[1] <= NOISE * square[j, i] or facts[f"odd_c{i}"] or facts[f"odd_c{j}"]:
+                single.append((i, j))
+                continue
+            r = (product[i, j] - total[i, j] * total[j, i] / k) / math.sqrt(spread[0] * spread[1])
+            found.append((i, j, int(k), float(min(1.0, max(-1.0, r)))))
+    out = df.sparkSession.createDataFrame(found, "ia int, ib int, n long, r double")
+    if single:
+        out = out.unionByName(_moments_of(rows, names, single))
+    texts = F.array(*[F.lit(c) for c in cols])
+    return out.select(F.get(texts, "ia").alias("feature_a"), F.get(texts, "ib").alias("feature_b"), "ia", "ib", "n", "r")
 
 
 def correlation_matrix(pairs: DataFrame, columns: Sequence[str]) -> np.ndarray:

@@ -60,6 +60,26 @@ def test_pairwise_pearson(table):
             assert r == pytest.approx(expected, abs=1e-9)
 
 
+def test_pairs_that_need_care(spark):
+    """Sides constant only where both are present, tiny spreads far from the mean, and infinite values."""
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=300)
+    half = np.arange(300) < 150
+    tiny = np.where(half, 1e6, 0.0) + x * np.where(half, 1e-3, 1.0)
+    pdf = pd.DataFrame({
+        "x": x, "steady": np.where(half, 0.1, x), "first": np.where(half, x**2, np.nan), "tiny": tiny,
+        "wild": np.where(np.arange(300) == 3, np.inf, x), "none": np.full(300, np.nan),
+    })
+    sdf = spark.createDataFrame(pdf.astype(object).where(pd.notna(pdf), None), ", ".join(f"{c} double" for c in pdf))
+    got = {(r.feature_a, r.feature_b): (r.n, r.r) for r in se.pair_moments(sdf, list(pdf)).collect()}
+    assert len(got) == 15 and got["steady", "first"] == (150, None) and got["x", "none"] == (0, None)
+    for a, b in [("x", "first"), ("first", "tiny"), ("x", "tiny"), ("steady", "tiny")]:
+        rows = pdf[[a, b]].dropna()
+        assert got[a, b] == (len(rows), pytest.approx(np.corrcoef(rows[a], rows[b])[0, 1], abs=1e-6))
+    assert got["x", "wild"] == (300, None)
+    assert {r.r for r in se.pair_moments(sdf.limit(0), list(pdf)).collect()} == {None}
+
+
 def brute_anova(pdf, cols, label):
     out = {}
     for c in cols:
