@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.word_arrays import ALPHANUMERIC, Words, cut_unspaced, gram_hashes, split_words, text_blocks
+from riskframe.session import reliable_checkpoint
 
 #: Share of an item's own score that a passage must reach, and of its word runs that must be repeated.
 SCORE_SHARE, OVERLAP = 0.6, 0.5
@@ -96,16 +97,42 @@ def build_phrases(ids: Sequence[int], texts: Sequence[str | None]) -> list[Phras
     return out
 
 
-def build_index(ids: Sequence[int], texts: Sequence[str | None]) -> Index | None:
-    """Indexes items by their words; the last third of an item's words counts as its answer."""
+def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words of every item that is searched by score, and the item's length beside its first one."""
+    for block in text_blocks(batches, "text"):
+        words = _split(block.column("text"))
+        hashes, parts, lengths = words.hashes().view(np.int64), [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for a, b in zip(words.firsts, words.firsts[1:]):
+            if b - a >= SHORTEST:
+                parts.append(np.unique(hashes[a:b]))
+                lengths.append(np.where(np.arange(len(parts[-1])) == 0, b - a, 0))
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(parts)), pa.array(np.concatenate(lengths))], ["word", "length"])
+
+
+@dataclass
+class BenchmarkFacts:
+    """What an item's weights depend on besides the item; the same for all parts of a benchmark."""
+
+    items: int
+    mean_length: float
+    longest: int
+
+
+def build_index(ids: Sequence[int], texts: Sequence[str | None], facts: BenchmarkFacts, known: np.ndarray, documents: np.ndarray) -> Index | None:
+    """Indexes items by their words; the last third of an item's words counts as its answer.
+
+    ``known`` holds the hashes of at least all these items' words in order, ``documents`` the items of the whole
+    benchmark that have each.
+    """
     split = _split(pa.array(texts, pa.string()))
     hashes = split.hashes()
     items = [(i, hashes[a:b]) for i, a, b in zip(ids, split.firsts, split.firsts[1:]) if b - a >= SHORTEST]
     if not items:
         return None
-    words, documents = np.unique(np.concatenate([np.unique(h) for _, h in items]), return_counts=True)
-    rarity = np.log(1 + (len(items) - documents + 0.5) / (documents + 0.5))
-    mean = np.mean([len(h) for _, h in items])
+    words = np.unique(np.concatenate([h for _, h in items]))
+    documents = documents[np.searchsorted(known, words)]
+    rarity = np.log(1 + (facts.items - documents + 0.5) / (documents + 0.5))
+    mean = facts.mean_length
     terms, weights, pivots = [], [], []
     ceilings = np.zeros((len(words), -(-len(items) // BLOCK)), dtype=np.float32)
     for k, (_, h) in enumerate(items):
@@ -125,7 +152,7 @@ def build_index(ids: Sequence[int], texts: Sequence[str | None]) -> Index | None
         np.array([SCORE_SHARE * w.sum() for w in weights]) * (1 - 1e-9), (pairs[:, 0], pairs[:, 1]), ceilings,
         [np.unique(gram_hashes(h[:c], RUN)) for (_, h), c in zip(items, cuts)],
         [np.unique(gram_hashes(h[c - RUN + 1 :], RUN)) for (_, h), c in zip(items, cuts)],
-        max(len(h) for _, h in items),
+        facts.longest,
     )
 
 
@@ -205,16 +232,30 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     question's and answer's word runs found in it.  Words are compared without punctuation and with A–Z
     lower-cased.  Items shorter than ``SHORTEST`` words, single words too, match where they stand word for word, and
     have no score.  Null and empty texts and items match nothing.  An index holds at most ``INDEX_ITEMS`` items and goes to every
-    task; a larger benchmark takes several passes over the documents.
+    task; a larger benchmark takes several passes over the documents.  Word rarity, mean length and passage length are those of
+    the whole benchmark, so a match doesn't depend on how its items are dealt.
     """
     items = benchmark.where("item_id IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "text")
     parts = items.count() // INDEX_ITEMS + 1
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
     found = docs.sparkSession.createDataFrame([], schema)
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id"), F.lit(parts)))
+    counts = items.select("text").mapInArrow(_item_words, "word long, length long").groupBy("word").agg(
+        F.count("*").alias("items"), F.sum("length").alias("length"), F.count_if(F.col("length") > 0).alias("firsts"), F.max("length").alias("longest")
+    )
+    counts = reliable_checkpoint(counts)
+    n, length, longest = counts.agg(F.sum("firsts"), F.sum("length"), F.max("longest")).first()
+    facts = BenchmarkFacts(n or 0, (length or 0) / max(1, n or 0), longest or 0)
     for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).orderBy("item_id").toArrow()
+        own = items.where(F.col("part") == part)
+        rows = own.orderBy("item_id").toArrow()
         columns = rows.column("item_id").to_pylist(), rows.column("text").to_pylist()
-        index, phrases = build_index(*columns), build_phrases(*columns)
+        words = own.select("text").mapInArrow(_item_words, "word long, length long").select("word").distinct()
+        known = counts.join(words, "word").select("word", "items").toArrow()
+        hashes = known.column("word").to_numpy().view(np.uint64)
+        order = np.argsort(hashes)
+        index = build_index(*columns, facts, hashes[order], known.column("items").to_numpy()[order])
+        phrases = build_phrases(*columns)
         if index is None and not phrases:
             continue
         matches = docs.select("doc_id", "text").mapInArrow(partial(_scan, index=index, phrases=phrases), schema)

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.functions.scalars import uniform_hash
 from riskframe.llm.word_arrays import split_words, text_blocks
 
 WORD_FEATURES, BYTE_FEATURES, SHAPE_FEATURES = 4096, 129, 6
@@ -79,11 +80,13 @@ class FactorisationMachine:
 def fit_machine(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, width: int, factors: int = 8, steps: int = 500, seed: int = 1) -> FactorisationMachine:
     """Fits to sparse rows (positions, values) by stochastic gradient descent with adaptive steps."""
     random = np.random.default_rng(seed)
+    if not rows:
+        return FactorisationMachine(np.zeros(width, np.float32), np.zeros((width, factors), np.float32))
     machine = FactorisationMachine(np.zeros(width, np.float32), random.normal(0, 0.05, (width, factors)).astype(np.float32))
     params = [machine.weights, machine.factors]
     means, squares, step = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params], 0
     batches = max(1, len(rows) // _ROWS)
-    for _ in range(-(-steps // batches) if rows else 0):
+    for _ in range(-(-steps // batches)):
         for batch in np.array_split(random.permutation(len(rows)), batches):
             x = np.zeros((len(batch), width), dtype=np.float32)
             for i, row in enumerate(batch):
@@ -121,7 +124,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS, metada
     """
     labels = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").select("doc_id", F.col("label").cast("double").alias("label"))
     share = min(1.0, rows / max(1, labels.count()))
-    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = labels.where(uniform_hash(0, "doc_id") < share)
     sample = docs.select("doc_id", "text", *metadata).join(F.broadcast(chosen), "doc_id")
     found = sample.mapInArrow(partial(_sparse, metadata=tuple(metadata)), "label double, places binary, values binary").toArrow()
     width = WORD_FEATURES + BYTE_FEATURES + SHAPE_FEATURES + len(metadata)

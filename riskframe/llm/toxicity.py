@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.functions.scalars import uniform_hash
 from riskframe.llm.quality import held_out
 from riskframe.llm.word_arrays import ALPHANUMERIC, Words, cut_unspaced, split_words, text_blocks
 
@@ -53,6 +54,10 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(found), *(pa.array(t[found]) for t in totals)], ["term", "texts", "clean", "toxic"])
 
 
+#: The score of every text where no labels tell toxic from clean.
+UNLEARNED = 0.25
+
+
 @dataclass
 class ToxicityModel:
     """``scores`` per term; ``decay`` and ``rate`` of high sums in clean text; ``slope`` and ``lift`` of the calibration.
@@ -105,17 +110,18 @@ def best_segments(places: np.ndarray, gains: np.ndarray, before: np.ndarray) ->
     """
     found: list[list] = []
     for place, gain, left in zip(places.tolist(), gains.tolist(), before.tolist()):
-        new = [place, place, left, left + gain]
+        new, k = [place, place, left, left + gain], len(found) - 1
         while True:
-            k = len(found) - 1
+            # Each segment knows the nearest earlier one that starts lower, so the search skips those between.
             while k >= 0 and found[k][2] >= new[2]:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][3] >= new[3]:
-                found.append(new)
+                found.append([*new, k])
                 break
-            new = [found[k][0], new[1], found[k][2], new[3]]
+            new, link = [found[k][0], new[1], found[k][2], new[3]], found[k][4]
             del found[k:]
-    return [(first, last, right - left) for first, last, left, right in found]
+            k = link
+    return [(first, last, right - left) for first, last, left, right, _ in found]
 
 
 def _scan(batches: Iterator[pa.RecordBatch], model: ToxicityModel, expected: float) -> Iterator[pa.RecordBatch]:
@@ -160,12 +166,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> To
 
     About ``rows`` labelled documents take part, chosen by a hash of the id, so their labels can go
     to every task.  Of labelled documents with the same text, one counts towards the odds.  Without labels of
-    both kinds every score is a half.
+    both kinds nothing is known to be toxic, and every score is ``UNLEARNED``.
     """
     docs = docs.select("doc_id", "text")
     labels = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").select("doc_id", F.col("label").cast("int").alias("label"))
     share = min(1.0, rows / max(1, labels.count()))
-    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = labels.where(uniform_hash(0, "doc_id") < share)
     hashed = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "label", F.xxhash64("text").alias("text_hash"))
     single = hashed.groupBy("text_hash", "label").agg(F.min("doc_id").alias("doc_id")).drop("text_hash")
     counted = (
@@ -185,7 +191,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> To
 def _calibrated(model: ToxicityModel, best: np.ndarray, words: np.ndarray, labels: np.ndarray) -> ToxicityModel:
     """Sets the rate by the mean surprise of clean texts, then fits a logistic curve on the surprise."""
     if len(np.unique(labels)) < 2:
-        return ToxicityModel(model.scores, model.decay, 1.0, 0.0, 0.0)
+        return ToxicityModel(model.scores, model.decay, 1.0, 0.0, float(np.log(UNLEARNED / (1 - UNLEARNED))), UNLEARNED)
     rate = float(np.exp((model.surprise(best, words)[labels == 0]).mean() - np.euler_gamma))
     model = ToxicityModel(model.scores, model.decay, rate)
     x = np.column_stack([model.surprise(best, words), np.ones(len(best))])

@@ -112,7 +112,7 @@ def top_matches(
     total, asking = rows.agg(F.count("*"), F.count_if("asks")).first()
     parts, query_parts = total // (2 * BLOCK) + 1, asking // QUERIES + 1
     blocks = rows.select("id", "vector").mapInArrow(partial(_pack, scale=scale, rows=BLOCK, parts=parts), _BLOCKS)
-    questions = rows.where("asks").select("id", "vector").coalesce(query_parts).mapInArrow(
+    questions = rows.where("asks").select("id", "vector").repartition(query_parts).mapInArrow(
         partial(_pack, scale=scale, rows=QUERIES, parts=query_parts), _BLOCKS
     ).select(F.col("part").alias("query_part"), "width", F.col("ids").alias("query_ids"), F.col("matrix").alias("queries"))
     grid = blocks.withColumn("query_part", F.explode(F.sequence(F.lit(0), F.lit(query_parts - 1)))).join(
