@@ -2,7 +2,10 @@
 
 ``run`` applies ``STAGES`` in order.  What a stage returns is written as Parquet, and the next one reads
 that.  Every stage takes the session, the documents (``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``)
-and the folder with the other tables, and accepts nulls in any column.
+and the folder with the other tables.
+
+All stages accept nulls in any column, empty texts and empty tables, and pass further columns on.  Ids are
+expected once: rows that share one are kept or removed together.  Rows without an id are never removed as copies or leaks.
 """
 
 from __future__ import annotations
@@ -24,20 +27,26 @@ SHARDS = 16
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Removes documents that the quality classifier rejects.  It never learns from the held-out labels."""
+    """Removes documents that the quality classifier rejects; without labels it rejects none.
+
+    It never learns from the held-out labels.  Null texts are judged like empty ones.
+    """
     labels = spark.read.parquet(f"{base_dir}/labels.parquet").where(~held_out(4, 2))
     machine = fit_quality(docs, labels.select("doc_id", F.col("quality").alias("label")))
-    return score_quality(docs, machine, docs.columns).where(F.col("score") >= LEAST_QUALITY).select(*docs.columns)
+    # The documents may have a column of the same name as the score.
+    own = docs.withColumnsRenamed({c: f"own_{c}" for c in docs.columns if c not in ("text", "n_chars")})
+    good = score_quality(own, machine, own.columns).where(F.col("score") >= LEAST_QUALITY)
+    return good.select(*[F.col(c).alias(name) for c, name in zip(own.columns, docs.columns)])
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keeps one document of each near-copy group: the one with the smallest id."""
+    """Keeps one document of each near-copy group: the one with the smallest id.  Texts without words have no copies."""
     copies = near_copies(docs).where(~F.col("kept")).select("doc_id")
     return drop_listed(docs, reliable_checkpoint(copies), "doc_id")
 
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Removes documents that repeat a benchmark item."""
+    """Removes documents that repeat a benchmark item; null and empty texts and items match nothing."""
     leaks = find_leaks(docs, spark.read.parquet(f"{base_dir}/benchmark.parquet")).select("doc_id").distinct()
     return drop_listed(docs, reliable_checkpoint(leaks), "doc_id")
 
