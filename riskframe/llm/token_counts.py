@@ -1,7 +1,8 @@
 """Token counts that follow edits without encoding whole documents again.
 
 A text is cut into leaves of a few hundred characters, each starting where the tokenizer's split
-pattern always starts a new piece: at a single space between a visible character and a letter.  The
+pattern always starts a new piece: at a single space between a visible character and a letter, or where letters, digits
+and other signs meet.  The
 tokens of a text are then the sum over its leaves, however it goes on before or after.  A segment tree per document
 holds the characters and tokens of its leaves and of every subtree.
 
@@ -26,7 +27,10 @@ from pyspark.sql import functions as F
 #: How the byte-level vocabularies split texts into pieces.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_CHARS = 512
-_CUT = regex.compile(r"(?<=\S) (?=\p{L})")
+#: An apostrophe may belong to the letters behind it.
+_CUT = regex.compile(
+    r"(?<=\S) (?=\p{L})|(?<=\p{L})(?=[^\s\p{L}])|(?<=\p{N})(?=[^\s\p{N}])|(?<=[^\s\p{L}\p{N}'])(?=[\p{L}\p{N}])"
+)
 EDITS = "array<struct<start:bigint,removed:bigint,inserted:string>>"
 
 

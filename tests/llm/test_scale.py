@@ -6,7 +6,7 @@ import time
 import numpy as np
 from pyspark.sql import functions as F
 
-from riskframe.llm import benchmark_leaks, quality, toxicity
+from riskframe.llm import benchmark_leaks, quality, token_counts, toxicity
 
 
 def test_benchmark_in_parts_gives_the_same_scores(spark, monkeypatch):
@@ -43,3 +43,17 @@ def test_many_lone_toxic_words_take_linear_time():
     assert len(found) == len(places) and time.perf_counter() - began < 2
     rising = toxicity.best_segments(places, gains, np.arange(len(places), dtype=float) * 0.5)
     assert [(a, b) for a, b, _ in rising] == [(0, int(places[-1]))]
+
+
+def test_edits_of_unspaced_text_encode_little():
+    """Made-up text: Chinese sentences, numbers between commas, and words between apostrophes."""
+    r = random.Random(2)
+    tokens = token_counts.encoding(token_counts.default_ranks())
+    signs = lambda n: "".join(r.choice("天地人山水火木金土日月星") for _ in range(n))
+    for piece in (lambda: signs(r.randint(3, 30)) + r.choice("，。！"), lambda: f"{r.randint(0, 10**6)},", lambda: r.choice(["it's", "'s", "o'", "9th", "…x", "'re"])):
+        text = "".join(piece() for _ in range(4000))
+        tree = token_counts.TokenTree.of(text, tokens)
+        for _ in range(30):
+            start, removed, inserted = r.randrange(len(text)), r.choice([0, 1, 7, 600]), r.choice(["", "'", "s", "7", "山", " ", ", "])
+            text, encoded = tree.edit(text, start, removed, inserted, tokens)
+            assert encoded < 4000 and tree.sums[1, 1] == len(tokens.encode_ordinary(text))
