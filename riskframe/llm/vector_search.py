@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Rows of a block; part of a result's sort key, so blocks never hold more.
+#: Rows of a block; part of a result's sort key, so blocks never hold more.  And queries scored at once.
 BLOCK, QUERIES = 4096, 512
 _NONE = np.iinfo(np.int64).min
 _BLOCKS = "part int, width int, ids binary, matrix binary"
@@ -88,12 +88,15 @@ def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatc
             matrix = np.frombuffer(pair["matrix"]).reshape(-1, width)
             queries = np.frombuffer(pair["queries"]).reshape(-1, width)
             at = np.minimum(np.searchsorted(ids, asking), len(ids) - 1)
-            rows, scores = best_in_block(queries, np.where(ids[at] == asking, at, -1), matrix, k)
-            found = rows >= 0
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(asking, k)[found.ravel()]), pa.array(ids[rows[found]]), pa.array(scores[found])],
-                ["query_id", "vec_id", "score"],
-            )
+            own = np.where(ids[at] == asking, at, -1)
+            for low in range(0, len(asking), QUERIES):
+                some = slice(low, low + QUERIES)
+                rows, scores = best_in_block(queries[some], own[some], matrix, k)
+                found = rows >= 0
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(asking[some], k)[found.ravel()]), pa.array(ids[rows[found]]), pa.array(scores[found])],
+                    ["query_id", "vec_id", "score"],
+                )
 
 
 def top_matches(
@@ -110,13 +113,15 @@ def top_matches(
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"), is_query.alias("asks"))
     rows = rows.where("id IS NOT NULL")
     total, asking = rows.agg(F.count("*"), F.count_if("asks")).first()
-    parts, query_parts = total // (2 * BLOCK) + 1, asking // QUERIES + 1
+    parts, query_parts = total // (2 * BLOCK) + 1, asking // BLOCK + 1
     blocks = rows.select("id", "vector").mapInArrow(partial(_pack, scale=scale, rows=BLOCK, parts=parts), _BLOCKS)
     questions = rows.where("asks").select("id", "vector").repartition(query_parts).mapInArrow(
-        partial(_pack, scale=scale, rows=QUERIES, parts=query_parts), _BLOCKS
+        partial(_pack, scale=scale, rows=BLOCK, parts=query_parts), _BLOCKS
     ).select(F.col("part").alias("query_part"), "width", F.col("ids").alias("query_ids"), F.col("matrix").alias("queries"))
+    # A copy of the queries per part is far more than the planner expects of so few rows: never broadcast them.
+    asked = questions.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).hint("merge")
     grid = blocks.withColumn("query_part", F.explode(F.sequence(F.lit(0), F.lit(query_parts - 1)))).join(
-        questions.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))), ["part", "query_part", "width"]
+        asked, ["part", "query_part", "width"]
     )
     found = grid.mapInArrow(partial(_search, k=k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

@@ -29,6 +29,13 @@ def test_top_matches(spark, monkeypatch):
     assert vector_search.top_matches(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_copied_queries_are_not_broadcast(spark):
+    vectors = spark.range(3000).select(F.col("id").alias("vec_id"), F.array(F.sin("id"), F.cos("id")).alias("embedding"))
+    found = vector_search.top_matches(vectors, F.col("vec_id") % 3 == 0)
+    assert len(found.collect()) == 5000
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def labelled(spark, mark: str, n: int = 400):
     """Invented texts; every fourth one holds ``mark``, and its label is 1."""
     r = random.Random(3)
