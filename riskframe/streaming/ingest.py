@@ -34,20 +34,23 @@ INGEST_COLUMNS = (ID, SPLIT, LABEL, tb.TIME, tb.AMOUNT, tb.PRODUCT, "card1", "da
 MOST_FILES = 1000
 
 
+def arriving_files(folder: str, pattern: str) -> str:
+    """The path of all files of ``folder`` that fit ``pattern``, and of tables stored as folders of files.
+
+    A file stream takes a plain path for a folder; the braces make a single file's name a pattern, too.
+    """
+    return f"{folder.rstrip('/')}/{{{pattern}}}"
+
+
 def transaction_stream(spark: SparkSession, sources: Mapping[str, tuple[str, str]], max_files: int = MOST_FILES) -> DataFrame:
     """One streaming DataFrame over the train and test file sources.
 
-    ``sources`` maps a split to ``(folder, file glob)``.
+    ``sources`` maps a split to ``(folder, file glob)``; see :func:`arriving_files`.
     """
     parts = []
     for split, (folder, pattern) in sources.items():
         schema = tb.SCHEMAS[tb.TRANSACTION_TABLES[split]]
-        stream = (
-            spark.readStream.schema(schema)
-            .option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", max_files)
-            .parquet(folder)
-        )
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(arriving_files(folder, pattern))
         if LABEL not in stream.columns:
             stream = stream.withColumn(LABEL, F.lit(None).cast("long"))
         parts.append(
@@ -93,7 +96,8 @@ def merge_batch(batch: DataFrame, table_dir: str, finish: Callable[[DataFrame],
         known = stored.where(F.col("day_index").isin(days)).select(ID, "day_index")
         rows = rows.join(known, [ID, "day_index"], "left_anti")
     rows = finish(rows) if finish else rows.select(*INGEST_COLUMNS)
-    rows.write.mode("append").partitionBy("day_index").parquet(table_dir)
+    # Days stay together, so that a batch doesn't write a file per task and day; large days are split.
+    rows.hint("rebalance", "day_index").write.mode("append").partitionBy("day_index").parquet(table_dir)
 
 
 def run_ingest(

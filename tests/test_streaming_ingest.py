@@ -44,6 +44,16 @@ def test_restart_gives_the_same_table(spark, data_root):
     assert bad == 0
 
 
+def test_tables_stored_as_folders_are_read(spark, data_root):
+    base = tempfile.mkdtemp(prefix="folders-")
+    for name in tb.TRANSACTION_TABLES.values():
+        spark.read.parquet(tb.table_path(str(data_root / "sf0.001"), name)).repartition(3).write.parquet(f"{base}/{name}.parquet")
+    got = ingest.ingest_transactions_stream(spark, base)
+    expected = tb.transaction_pair(spark, base, [tb.TIME])
+    assert got.count() == expected.count() > 0
+    assert got.join(expected, ["TransactionID", "split", "TransactionDT"]).count() == expected.count()
+
+
 def _move_in(landing: str, staged: str, name: str) -> None:
     """Publish the single part file of a staged folder under its final name (an atomic rename)."""
     import glob
