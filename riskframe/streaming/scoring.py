@@ -25,7 +25,7 @@ from riskframe.operators.columns import melt
 from riskframe.operators.dictionaries import look_up, small_features
 from riskframe.session import output_dir, reliable_checkpoint
 from riskframe.sources import tables as tb
-from riskframe.streaming.ingest import MOST_FILES, merge_batch
+from riskframe.streaming.ingest import MOST_FILES, arriving_files, merge_batch
 
 ID, LABEL, SPLIT = tb.ID, tb.LABEL, tb.SPLIT
 NUMBERS = (tb.AMOUNT, "dist1", *tb.numbered("C", 1, 14), *tb.numbered("D", 1, 15), *tb.numbered("V", 1, 40))
@@ -143,9 +143,9 @@ def arriving_transactions(spark: SparkSession, sources: dict[str, tuple[str, str
     """A stream of transactions without labels.  ``sources`` maps a split to its table's name, a folder and a file pattern."""
     parts = None
     for split, (table, folder, pattern) in sources.items():
-        files = spark.readStream.schema(tb.SCHEMAS[table]).option("pathGlobFilter", pattern).option("maxFilesPerTrigger", max_files)
+        files = spark.readStream.schema(tb.SCHEMAS[table]).option("maxFilesPerTrigger", max_files)
         columns = [ID, tb.TIME, *NUMBERS, *CATEGORIES]
-        rows = files.parquet(folder).select(
+        rows = files.parquet(arriving_files(folder, pattern)).select(
             *columns, F.lit(split).alias(SPLIT), F.floor(F.col(tb.TIME) / 86400).cast("long").alias("day_index")
         )
         parts = rows if parts is None else parts.unionByName(rows)

@@ -61,6 +61,14 @@ def test_restarts_and_order_change_nothing(spark, fitted):
         assert (split, prediction) == (r.split, r.prediction) and probability == pytest.approx(r.probability) and 0 <= probability <= 1
 
 
+def test_tables_stored_as_folders_arrive(spark, fitted):
+    path, identity, _, test = fitted
+    landing = tempfile.mkdtemp(prefix="landing-")
+    test.repartition(2).write.parquet(f"{landing}/test-1.parquet")
+    got = arrive(spark, landing, identity, path, tempfile.mkdtemp(prefix="scores-"), "progress")
+    assert len(got) == test.select("TransactionID").distinct().count() > 0
+
+
 def test_joined_rates_equal_looked_up_ones(spark, fitted, monkeypatch):
     path, identity, later, _ = fitted
     rows = later.join(identity, "TransactionID", "left")
