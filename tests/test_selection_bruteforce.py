@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
 from riskframe.operators import aggregates as ag
 from riskframe.operators import selection as se
 
@@ -182,3 +183,34 @@ def test_degenerate_columns_matches_full_counts(screen_tables, t):
     if t == 0.9:
         # 97% zeros in test only; exactly 90% sevens is not above the threshold.
         assert got["near_const"] is True and got["at_share"] is False and got["word"] is True
+
+
+def test_degenerate_columns_of_clustered_rows(spark):
+    """Rows in batches of one value each: only a second count tells whether a value of a few batches leads."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+    try:
+        rows = spark.range(1000, numPartitions=3).select(
+            F.when(F.col("id") < 895, 7.5).otherwise(F.col("id").cast("double")).alias("below"),
+            F.when(F.col("id") < 905, "a").otherwise(F.col("id").cast("string")).alias("above"),
+            F.when(F.col("id") % 2 == 0, -0.0).otherwise(0.0).alias("zeros"),
+            F.when(F.col("id") == 3, float("nan")).alias("single"),
+            F.floor(F.col("id") / 10).alias("blocks"),
+        )
+        found = dict(map(tuple, se.degenerate_columns(rows, rows.limit(0), rows.columns, 0.9).collect()))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert found == {"below": False, "above": True, "zeros": True, "single": True, "blocks": False}
+
+
+def test_degenerate_columns_read_the_rows_once(spark):
+    """Where a leading value is spread evenly, no second pass and no row per value is needed."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(5000).select((F.col("id") % 20 == 0).cast("long").alias("c")).mapInArrow(count, "c long")
+    assert se.degenerate_columns(rows, rows.limit(0), ["c"], 0.9).first()["flagged"]
+    assert seen.value == 5000
