@@ -45,3 +45,10 @@ def test_small_columns_share_the_room(monkeypatch):
     monkeypatch.setattr(di, "MOST_VALUES", 10)
     monkeypatch.setattr(di, "MOST_TOGETHER", 15)
     assert di.small_features({"a": 9, "b": 5, "c": 11, "d": 2}) == {"b", "d"}
+
+
+def test_dictionaries_are_no_part_of_the_plan(spark):
+    """Hundreds of columns with thousands of values each would make it too large to plan and compile."""
+    df = spark.createDataFrame([("x",)], "a string").repartition(2)
+    found = di.look_up(df, {"a": {f"value {i}": (i,) for i in range(1000)}}, ["n"], ["long"])
+    assert "value 7" not in found._jdf.queryExecution().toString() and found.first().a_n is None
