@@ -5,7 +5,7 @@ import math
 import pytest
 
 from riskframe.operators import dictionaries as di
-from riskframe.operators.encoders import encode_categoricals
+from riskframe.operators.encoders import cross_frequencies, encode_categoricals
 
 ROWS = [
     # id, split, label, text, number, empty
@@ -52,3 +52,24 @@ def test_dictionaries_are_no_part_of_the_plan(spark):
     df = spark.createDataFrame([("x",)], "a string").repartition(2)
     found = di.look_up(df, {"a": {f"value {i}": (i,) for i in range(1000)}}, ["n"], ["long"])
     assert "value 7" not in found._jdf.queryExecution().toString() and found.first().a_n is None
+
+
+@pytest.mark.parametrize("most", [100, 4, 0])
+def test_cross_frequencies_equal_counts_by_hand(spark, monkeypatch, most):
+    """With ``most`` at 4 one column is looked up and one joined; at 0 both are joined."""
+    monkeypatch.setattr(di, "MOST_VALUES", most)
+    rows = [(1, "x", 0.0, 1), (2, "x", -0.0, 2), (3, "y", 0.0, 3), (4, "x|y", 1.5, 4), (5, "y", 1.5, 5), (6, "y", 1.5, 5)]
+    df = spark.createDataFrame(rows, "id long, product string, few double, many long")
+    out = cross_frequencies(df, ["many", "few"], "product", ["few"], ["id"])
+    assert out.columns == ["id", "many_product_fq_enc", "few_product_fq_enc", "few_fractional_fq_enc"]
+    for i, many, few, alone in out.collect():
+        product, a, b = rows[i - 1][1:]
+        assert many == sum(r[1] == product and r[3] == b for r in rows)
+        assert few == sum(r[1] == product and r[2] == a for r in rows) and alone == sum(r[2] == a for r in rows)
+    assert out.count() == len(rows)
+
+
+def test_columns_with_few_values_are_not_shuffled(spark):
+    df = spark.createDataFrame([(1, "x", 1.0), (2, "y", 1.0)], "id long, product string, few double")
+    out = cross_frequencies(df, ["few"], "product", ["few"], ["id"])
+    assert "Exchange" not in out._jdf.queryExecution().executedPlan().toString()
