@@ -91,9 +91,9 @@ def binary_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def degenerate_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Columns nearly empty or nearly constant in train or in test (threshold 0.90)."""
-    train, test = tb.train_rows(spark, base_dir), tb.test_rows(spark, base_dir)
+    train, test = (tb.nan_to_null(tb.read_table(spark, base_dir, name)) for name in tb.TRANSACTION_TABLES.values())
     cols = [c for c in train.columns if c in test.columns and c != LABEL]
-    return se.degenerate_columns(train, test, cols, 0.90)
+    return se.degenerate_columns(train, test, cols, 0.90, key=ID)
 
 
 def rank_by_cardinality(spark: SparkSession, base_dir: str) -> DataFrame:

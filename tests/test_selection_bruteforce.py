@@ -214,3 +214,13 @@ def test_degenerate_columns_read_the_rows_once(spark):
     rows = spark.range(5000).select((F.col("id") % 20 == 0).cast("long").alias("c")).mapInArrow(count, "c long")
     assert se.degenerate_columns(rows, rows.limit(0), ["c"], 0.9).first()["flagged"]
     assert seen.value == 5000
+
+
+def test_copies_of_a_row_count_once_when_columns_are_screened(spark):
+    # 'few' is constant in 18 of 20 rows; copies of those rows alone would lift it above the threshold.
+    rows = [(i, 1.0 if i < 18 else float(i), float(i)) for i in range(20)]
+    once = spark.createDataFrame(rows, "id long, few double, many double")
+    often = once.unionByName(once.where("id < 18")).unionByName(once.where("id = 3"))
+    flags = {r["feature"]: r["flagged"] for r in se.degenerate_columns(often, once, ["few", "many"], 0.90, key="id").collect()}
+    assert flags == {"few": False, "many": False}
+    assert se.degenerate_columns(often, once, ["few"], 0.90).first()["flagged"]
